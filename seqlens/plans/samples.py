@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from seqlens.config import work_dir
 from seqlens.operators import augment, reshape, sampling
 from seqlens.sources import sample_files as sf
+from seqlens.sources.matrix_files import write_matrix_files
 from seqlens.sources.tables import read_table
 
 INGEST_SEED = 44
@@ -177,3 +178,13 @@ def sample_background(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     test = samples(spark, data_dir).where(F.col("split") == "test").select("sample_id", "label")
     return sampling.sample_per_class(test, 5, SAMPLING_SEED)
+
+
+def write_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every ingested sample as a headerless CSV under ``{label}/{split}/{stem}.csv``.
+
+    Output goes to a new version of a job folder; the returned rows are the
+    written files (relative path and body) read back from storage.
+    """
+    target = work_dir(spark, "matrix_files")
+    return write_matrix_files(samples(spark, data_dir), target)
