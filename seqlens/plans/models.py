@@ -204,3 +204,77 @@ def export_results(spark: SparkSession, data_dir: str) -> DataFrame:
         df.write.mode("errorifexists").partitionBy("run_id").csv(path, header=True)
         rows.append((name, path, spark.read.option("header", True).csv(path).count()))
     return spark.createDataFrame(rows, "artifact string, path string, n_rows bigint")
+
+
+# Reference SQL (DuckDB) stating what the history and checkpoint queries return, used by the tests.
+
+EARLY_STOP_FROM_LOG_SQL = r"""
+WITH ep AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, epoch ORDER BY logged_at DESC) AS rn FROM epoch_log)
+    WHERE rn = 1
+),
+w AS (
+    SELECT run_id, epoch, CASE WHEN isnan(val_loss) THEN NULL ELSE val_loss END AS l,
+        row_number() OVER (PARTITION BY run_id ORDER BY epoch) AS pos
+    FROM ep
+),
+walk AS (
+    SELECT *, min(l) OVER (PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_best
+    FROM w
+),
+imp AS (SELECT *, (l IS NOT NULL AND (prev_best IS NULL OR l < prev_best)) AS improves FROM walk),
+cnt AS (
+    SELECT *, pos - coalesce(max(CASE WHEN improves THEN pos END)
+                             OVER (PARTITION BY run_id ORDER BY epoch ROWS UNBOUNDED PRECEDING), 0) AS counter
+    FROM imp
+),
+stops AS (SELECT run_id, min(CASE WHEN counter >= 5 THEN pos END) AS stop_pos, count(*)::INT AS n_epochs FROM cnt GROUP BY run_id),
+best AS (
+    SELECT run_id, epoch AS best_epoch, l AS best_val_loss FROM (
+        SELECT c.*, row_number() OVER (PARTITION BY c.run_id ORDER BY c.pos DESC) AS r
+        FROM cnt c JOIN stops s USING (run_id)
+        WHERE c.improves AND (s.stop_pos IS NULL OR c.pos <= s.stop_pos)
+    ) WHERE r = 1
+)
+SELECT s.run_id, s.n_epochs, b.best_epoch::INT AS best_epoch, b.best_val_loss, c.epoch::INT AS stop_epoch
+FROM stops s LEFT JOIN best b USING (run_id)
+LEFT JOIN cnt c ON c.run_id = s.run_id AND c.pos = s.stop_pos
+"""
+
+MODEL_ROUNDTRIP_SQL = r"""
+WITH t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, tensor_name) AS rn FROM checkpoints) WHERE rn = 1),
+h AS (
+    SELECT run_id, max(CASE WHEN tensor_name = 'batch_norm.weight' THEN len(data) END)::INT AS hidden_size,
+        count(DISTINCT tensor_name)::INT AS n_tensors, sum(len(data))::BIGINT AS n_values
+    FROM t GROUP BY run_id
+),
+chk AS (
+    SELECT t.run_id, t.tensor_name, t.shape, t.data, h.hidden_size AS hs,
+        CASE t.tensor_name
+            WHEN 'lstm.weight_ih_l0' THEN [4 * h.hidden_size, 8]
+            WHEN 'lstm.weight_hh_l0' THEN [4 * h.hidden_size, h.hidden_size]
+            WHEN 'lstm.bias_ih_l0' THEN [4 * h.hidden_size]
+            WHEN 'lstm.bias_hh_l0' THEN [4 * h.hidden_size]
+            WHEN 'batch_norm.weight' THEN [h.hidden_size]
+            WHEN 'batch_norm.bias' THEN [h.hidden_size]
+            WHEN 'batch_norm.running_mean' THEN [h.hidden_size]
+            WHEN 'batch_norm.running_var' THEN [h.hidden_size]
+            WHEN 'batch_norm.num_batches_tracked' THEN []::INT[]
+            WHEN 'fc.weight' THEN [1, h.hidden_size]
+            WHEN 'fc.bias' THEN [1]
+        END AS expected
+    FROM t JOIN h USING (run_id)
+),
+good AS (
+    SELECT run_id,
+        count(*) FILTER (WHERE expected IS NOT NULL AND shape = expected
+            AND coalesce(list_product(shape), 1) = len(data)
+            AND list_bool_and(list_transform(data, lambda x: NOT isnan(x) AND NOT isinf(x)))
+            AND (tensor_name <> 'batch_norm.running_var' OR list_bool_and(list_transform(data, lambda x: x > 0)))) AS n_good,
+        count(*) AS n_all
+    FROM chk GROUP BY run_id
+)
+SELECT h.run_id, h.hidden_size, h.n_tensors, h.n_values,
+    coalesce(g.n_good = 11 AND g.n_all = 11 AND h.hidden_size IS NOT NULL, false) AS valid
+FROM h JOIN good g USING (run_id)
+"""

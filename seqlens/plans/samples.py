@@ -188,3 +188,168 @@ def write_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     target = work_dir(spark, "matrix_files")
     return write_matrix_files(samples(spark, data_dir), target)
+
+
+# Reference SQL (DuckDB) stating what the sample-file queries return, used by the tests.
+# Keyed draws are reproduced exactly: uniform(key) uses the first 13 hex digits of md5(key).
+
+
+def _u(key_sql: str) -> str:
+    return f"(((('0x' || substr(md5({key_sql}), 1, 13))::UBIGINT)::DOUBLE + 0.5) / 4503599627370496.0)"
+
+
+def _key(seed, tag: str, sid: str, f: str, t: str) -> str:
+    return f"'{seed}|{tag}|' || {sid} || '|' || ({f})::VARCHAR || '|' || ({t})::VARCHAR"
+
+
+def _clip(x: str) -> str:
+    return f"least(greatest({x}, 0.0), 1.0)"
+
+
+INGEST_CTE = rf"""
+cand AS (
+    SELECT *, regexp_extract(path, '{sf.CANDIDATE_PATH}', 2)::INT AS label,
+        regexp_extract(path, '{sf.CANDIDATE_PATH}', 3) AS split,
+        regexp_extract(path, '{sf.CANDIDATE_PATH}', 4) AS stem
+    FROM sample_files WHERE regexp_full_match(path, '{sf.CANDIDATE_PATH}')
+),
+ided AS (SELECT *, label::VARCHAR || '/' || split || '/' || stem AS sample_id FROM cand),
+cur AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sample_id ORDER BY modified_at DESC, path DESC) AS rn FROM ided)
+    WHERE rn = 1
+),
+p1 AS (SELECT *, string_split_regex(body, '\r?\n') AS ls0 FROM cur),
+p2 AS (SELECT *, CASE WHEN ls0[-1] = '' THEN ls0[1:len(ls0) - 1] ELSE ls0 END AS ls FROM p1),
+p3 AS (
+    SELECT *, list_transform(ls, lambda l: list_transform(string_split(l, ','), lambda c: regexp_replace(c, '^\s+|\s+$', '', 'g'))) AS cells
+    FROM p2
+),
+p4 AS (
+    SELECT *, len(cells)::INT AS orig_rows,
+        CASE WHEN len(cells) > 0 AND list_min(list_transform(cells, lambda r: len(r))) = list_max(list_transform(cells, lambda r: len(r)))
+             THEN len(cells[1]) END::INT AS orig_cols,
+        list_transform(cells, lambda r: list_transform(r, lambda c:
+            CASE WHEN regexp_full_match(c, '{sf.NUMBER_PATTERN}') THEN TRY_CAST(c AS DOUBLE) END)) AS parsed
+    FROM p3
+),
+p5 AS (
+    SELECT *, CASE WHEN orig_rows = 0 THEN 'empty'
+        WHEN list_bool_or(list_transform(parsed, lambda r: list_bool_or(list_transform(r, lambda x: x IS NULL OR isnan(x) OR isinf(x)))))
+             THEN 'bad_cell'
+        WHEN orig_cols IS NULL THEN 'ragged' END AS reason
+    FROM p4
+),
+ing AS (
+    SELECT sample_id, label, split, stem, reason, orig_rows, orig_cols,
+        CASE WHEN reason IS NOT NULL THEN 'replaced' WHEN orig_rows = 8 AND orig_cols = 8 THEN 'ok' ELSE 'reshaped' END AS status,
+        CASE WHEN reason IS NOT NULL
+             THEN list_transform(range(8), lambda f: list_transform(range(8), lambda t: 0.2 + 0.6 * {_u(_key(44, 'replace', 'sample_id', 'f', 't'))}))
+             ELSE list_transform(range(8), lambda f: list_transform(range(8), lambda t:
+                  coalesce(parsed[f + 1][t + 1], 0.2 + 0.6 * {_u(_key(44, 'pad', 'sample_id', 'f', 't'))})))
+        END AS "values"
+    FROM p5
+),
+ok AS (SELECT * FROM ing WHERE status = 'ok'),
+usable AS (SELECT * FROM ing WHERE status IN ('ok', 'reshaped'))
+"""
+
+INGEST_SAMPLE_FILES_SQL = f'WITH {INGEST_CTE} SELECT sample_id, label, split, status, "values" FROM ing'
+
+CONFORM_SHAPE_SQL = f"""WITH {INGEST_CTE}
+SELECT sample_id, orig_rows, orig_cols, status, "values" FROM ing WHERE status <> 'replaced'"""
+
+REPLACE_CORRUPT_SQL = f"""WITH {INGEST_CTE}
+SELECT sample_id, reason, "values" FROM ing WHERE status = 'replaced'"""
+
+DEDUPE_SAMPLE_EXPORTS_SQL = f"""WITH {INGEST_CTE}
+SELECT i.sample_id, count(*)::INT AS n_listed, count(DISTINCT i.body)::INT AS n_versions,
+    any_value(c.path) AS current_path, any_value(c.batch_id) AS current_batch
+FROM ided i JOIN cur c USING (sample_id) GROUP BY i.sample_id"""
+
+SHAPE_PROFILE_SQL = f"""WITH {INGEST_CTE}
+SELECT orig_rows AS n_rows, orig_cols AS n_cols, count(*) AS n_samples FROM p4 GROUP BY orig_rows, orig_cols"""
+
+INGEST_SUMMARY_SQL = rf"""WITH {INGEST_CTE}
+SELECT count(*) AS total, count(*) FILTER (WHERE status = 'ok') AS ok,
+    count(*) FILTER (WHERE status = 'reshaped') AS reshaped, count(*) FILTER (WHERE status = 'replaced') AS replaced,
+    count(*) FILTER (WHERE status IN ('ok', 'reshaped')) AS successful, count(*) FILTER (WHERE status = 'replaced') AS failed,
+    (SELECT count(*) FROM sample_files WHERE NOT coalesce(regexp_full_match(path, '{sf.CANDIDATE_PATH}'), false)) AS skipped
+FROM ing"""
+
+CLASS_COUNTS_SQL = f"""WITH {INGEST_CTE}
+SELECT split, label, count(*) AS n FROM ing GROUP BY ROLLUP (split, label)"""
+
+SAMPLE_RANGE_SQL = f"""WITH {INGEST_CTE}
+SELECT sample_id, list_min(flatten("values")) AS min_value, list_max(flatten("values")) AS max_value FROM ok"""
+
+FLATTEN_NAMED_SQL = f"""WITH {INGEST_CTE}
+SELECT sample_id, (f * 8 + t)::INT AS cell_index, 'Feature_' || f || '_Time_Step_' || t AS cell_name,
+    "values"[f + 1][t + 1] AS value
+FROM ok CROSS JOIN range(8) AS a(f) CROSS JOIN range(8) AS b(t)"""
+
+TO_TIME_MAJOR_SQL = f"""WITH {INGEST_CTE}
+SELECT sample_id, list_transform(range(8), lambda t: list_transform(range(8), lambda f: "values"[f + 1][t + 1])) AS steps FROM ok"""
+
+EXPLODE_CELLS_SQL = f"""WITH {INGEST_CTE}
+SELECT o.sample_id, o.label, o.split, f::INT AS feature_idx, c.name, t::INT AS step, o."values"[f + 1][t + 1] AS value
+FROM ok o CROSS JOIN range(8) AS a(f) CROSS JOIN range(8) AS b(t) LEFT JOIN feature_catalog c ON c.feature_idx = f"""
+
+CLASS_FEATURE_PROFILE_SQL = f"""WITH {INGEST_CTE},
+cells AS (
+    SELECT label, split, f::INT AS feature_idx, (t + 1)::INT AS week, "values"[f + 1][t + 1] AS v
+    FROM ok CROSS JOIN range(8) AS a(f) CROSS JOIN range(8) AS b(t)
+)
+SELECT label, split, feature_idx, week, count(*) AS n, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min, max(v) AS max
+FROM cells GROUP BY label, split, feature_idx, week"""
+
+
+def _cells_sql(expr: str) -> str:
+    """Per-cell transform of ``values``; ``x`` is the cell, ``f`` and ``t`` its 0-based indices."""
+    return f'list_transform(range(8), lambda f: list_transform(range(8), lambda t: {expr}))'
+
+
+_X = '"values"[f + 1][t + 1]'
+
+JITTER_SQL = f"""WITH {INGEST_CTE}
+SELECT sample_id, label, {_cells_sql(_clip(f"{_X} + 0.2 * sqrt(-2 * ln({_u(_key(44, 'jitter.a', 'sample_id', 'f', 't'))})) * cos(2 * pi() * {_u(_key(44, 'jitter.b', 'sample_id', 'f', 't'))})"))} AS "values"
+FROM usable"""
+
+SCALE_SQL = f"""WITH {INGEST_CTE}
+SELECT sample_id, label, {_cells_sql(_clip(f"{_X} * (0.6 + 0.8 * {_u(_key(44, 'scale', 'sample_id', 'f', '-1'))})"))} AS "values"
+FROM usable"""
+
+INJECT_OUTLIERS_SQL = f"""WITH {INGEST_CTE}
+SELECT sample_id, label, {_cells_sql(
+    f"CASE WHEN {_u(_key(44, 'outlier.gate', 'sample_id', 'f', 't'))} < 0.25 THEN "
+    f"CASE WHEN {_u(_key(44, 'outlier.sign', 'sample_id', 'f', 't'))} < 0.5 "
+    f"THEN least(1.0, {_X} + (0.2 + 0.3 * {_u(_key(44, 'outlier.size', 'sample_id', 'f', 't'))})) "
+    f"ELSE greatest(0.0, {_X} - (0.2 + 0.3 * {_u(_key(44, 'outlier.size', 'sample_id', 'f', 't'))})) END "
+    f"ELSE {_X} END")} AS "values"
+FROM usable"""
+
+RANDOM_REPLACE_SQL = f"""WITH {INGEST_CTE}
+SELECT sample_id, label, {_cells_sql(
+    f"CASE WHEN {_u(_key(44, 'replace.gate', 'sample_id', 'f', 't'))} < 0.05 "
+    f"THEN 0.1 + 0.8 * {_u(_key(44, 'replace.value', 'sample_id', 'f', 't'))} ELSE {_X} END")} AS "values"
+FROM usable"""
+
+MAGNITUDE_WARP_SQL = f"""WITH {INGEST_CTE}
+SELECT sample_id, label, {_cells_sql(_clip(
+    f"CASE WHEN {_u(_key(44, 'warp.gate', 'sample_id', 'f', '-1'))} < 0.7 "
+    f"THEN list_avg(\"values\"[f + 1]) + ({_X} - list_avg(\"values\"[f + 1])) * (0.5 + 1.5 * {_u(_key(44, 'warp.factor', 'sample_id', 'f', '-1'))}) "
+    f"ELSE {_X} END"))} AS "values"
+FROM usable"""
+
+CLASS_BIAS_SQL = f"""WITH {INGEST_CTE},
+picks AS (
+    SELECT sample_id,
+        CASE WHEN {_u(_key(44, 'bias.count', 'sample_id', '-1', '-1'))} < 0.5 THEN 2 ELSE 3 END AS k,
+        list_sort(list_transform(range(8), lambda f: struct_pack(u := {_u(_key(44, 'bias.pick', 'sample_id', 'f', '-1'))}, f := f))) AS ord
+    FROM usable
+),
+chosen AS (SELECT sample_id, list_transform(ord[1:k], lambda s: s.f) AS picked FROM picks)
+SELECT u.sample_id, u.label, {_cells_sql(
+    f"CASE WHEN list_contains(c.picked, f) THEN " + _clip(
+        f"{_X} + CASE WHEN u.label = 0 THEN -0.3 + 0.15 * {_u(_key(44, 'bias.shift', 'u.sample_id', 'f', '-1'))} "
+        f"ELSE 0.2 + 0.2 * {_u(_key(44, 'bias.shift', 'u.sample_id', 'f', '-1'))} END") + f" ELSE {_X} END")} AS "values"
+FROM usable u JOIN chosen c USING (sample_id)"""
