@@ -32,6 +32,8 @@ def run_sql(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if isinstance(v, np.ma.MaskedArray):
+        return [_norm(x) for x in v.tolist()]
     if isinstance(v, np.ndarray) and v.ndim == 0:
         return _norm(v.item())
     if isinstance(v, (list, tuple, np.ndarray)):
