@@ -38,9 +38,10 @@ def _scorer(models_bc: Broadcast, with_lengths: bool, extra_cols: tuple[str, ...
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = samples_to_batch(pdf["_flat"])
+            mat = np.vstack([np.asarray(v, dtype=np.float64) for v in pdf["_flat"]])
             lengths = pdf["seq_len"].to_numpy() if with_lengths else None
             for run_id, model in models.items():
+                x = flat_to_batch(mat, model["lstm.weight_ih_l0"].shape[1])
                 out = pdf[list(extra_cols)].copy()
                 out.insert(0, "run_id", run_id)
                 out["probability"] = lstm.predict_proba(model, x, lengths)

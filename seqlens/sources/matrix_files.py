@@ -82,6 +82,6 @@ def current_version(target: str) -> str:
 def read_matrix_files(spark: SparkSession, target: str) -> DataFrame:
     """The current version's files as ``(path, body)`` with paths relative to the version folder."""
     root = f"{target.rstrip('/')}/{current_version(target)}"
-    texts = spark.read.option("wholetext", True).text(f"{root}/*/*/*.csv")
+    texts = spark.read.text(f"{root}/*/*/*.csv", wholetext=True)
     rel = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+/[^/]+\.csv)$", 1)
     return texts.select(rel.alias("path"), F.col("value").alias("body"))
