@@ -36,6 +36,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
     return builder.getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, used where a job fixes its own partitioning."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seqlens.config import shuffle_partitions
 from seqlens.functions.arrays import matrix_of
 from seqlens.functions.draws import uniform_between
 
@@ -48,6 +49,18 @@ def candidate_files(listing: DataFrame) -> DataFrame:
     )
 
 
+def candidates_by_identity(listing: DataFrame) -> DataFrame:
+    """Candidate files hash-partitioned by ``sample_id`` into the session's shuffle partitions.
+
+    This is the ingest's only shuffle: the de-duplication by identity reuses
+    it, and the CPU-heavy parse after it runs on as many tasks as there are
+    shuffle partitions, whatever the file layout of the listing.  The count is
+    explicit so adaptive execution does not coalesce a small but costly stage
+    into a single task.
+    """
+    return candidate_files(listing).repartition(shuffle_partitions(listing.sparkSession), "sample_id")
+
+
 def skipped_files(listing: DataFrame) -> DataFrame:
     """Listing rows that are not sample files (other folders, labels, splits or extensions)."""
     return listing.where(~F.coalesce(F.col("path").rlike(CANDIDATE_PATH), F.lit(False)))
@@ -60,7 +73,7 @@ def current_files(listing: DataFrame) -> DataFrame:
     """
     latest = F.max(F.struct("modified_at", "path", "batch_id", "body", "label", "split", "stem"))
     return (
-        candidate_files(listing)
+        candidates_by_identity(listing)
         .groupBy("sample_id")
         .agg(
             latest.alias("cur"),
@@ -82,15 +95,23 @@ def current_files(listing: DataFrame) -> DataFrame:
     )
 
 
+# White space ignored around a cell: the characters of Java's \s class.
+CELL_SPACE = " \t\n\x0b\f\r"
+
+
 def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(CELL_SPACE))
 
 
-def parse_body(body: Column) -> dict[str, Column]:
-    """Column expressions for the lines, shape and parsed cells of a CSV body."""
+def split_cells(body: Column) -> Column:
+    """Lines on ``\\n`` or ``\\r\\n`` (one final empty line dropped), each split on commas and stripped."""
     lines = F.split(body, r"\r?\n", -1)
     lines = F.when(F.element_at(lines, -1) == F.lit(""), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-    cells = F.transform(lines, lambda line: F.transform(F.split(line, ",", -1), _strip))
+    return F.transform(lines, lambda line: F.transform(F.split(line, ",", -1), _strip))
+
+
+def parse_cells(cells: Column) -> dict[str, Column]:
+    """Shape and parsed numbers of split cells; a cell that is not a plain finite number is null."""
     n_rows = F.size(cells)
     widths = F.transform(cells, lambda r: F.size(r))
     n_cols = F.when((n_rows > 0) & (F.array_min(widths) == F.array_max(widths)), F.get(widths, 0))
@@ -98,27 +119,39 @@ def parse_body(body: Column) -> dict[str, Column]:
         cells,
         lambda r: F.transform(r, lambda c: F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))),
     )
-    bad_cell = F.exists(
+    return {"n_rows": n_rows, "n_cols": n_cols, "parsed": parsed}
+
+
+def has_bad_cell(parsed: Column) -> Column:
+    return F.exists(
         parsed,
         lambda r: F.exists(r, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf")))),
     )
-    return {"n_rows": n_rows, "n_cols": n_cols, "parsed": parsed, "bad_cell": bad_cell}
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Add ``orig_rows``, ``orig_cols``, ``parsed`` and the corruption ``reason`` (null if none)."""
-    p = parse_body(F.col("body"))
-    reason = (
-        F.when(p["n_rows"] == 0, F.lit("empty"))
-        .when(p["bad_cell"], F.lit("bad_cell"))
-        .when(p["n_cols"].isNull(), F.lit("ragged"))
+    """Add ``orig_rows``, ``orig_cols``, ``parsed`` and the corruption ``reason`` (null if none).
+
+    The body is split once and the parsed cells are computed once: each stage
+    is its own projection, read by several expressions of the next, so the
+    optimizer keeps them apart instead of re-parsing the body per use.
+    """
+    p = parse_cells(F.col("_cells"))
+    staged = (
+        files.withColumn("_cells", split_cells(F.col("body")))
+        .select(
+            *files.columns,
+            p["n_rows"].cast("int").alias("orig_rows"),
+            p["n_cols"].cast("int").alias("orig_cols"),
+            p["parsed"].alias("parsed"),
+        )
     )
-    return (
-        files.withColumn("orig_rows", p["n_rows"].cast("int"))
-        .withColumn("orig_cols", p["n_cols"].cast("int"))
-        .withColumn("parsed", p["parsed"])
-        .withColumn("reason", reason)
+    reason = (
+        F.when(F.col("orig_rows") == 0, F.lit("empty"))
+        .when(has_bad_cell(F.col("parsed")), F.lit("bad_cell"))
+        .when(F.col("orig_cols").isNull(), F.lit("ragged"))
     )
+    return staged.withColumn("reason", reason)
 
 
 def replacement_matrix(seed, sample_id: Column, n_features: int = N_FEATURES, n_steps: int = N_STEPS) -> Column:
@@ -155,12 +188,12 @@ def repair(parsed_files: DataFrame, seed=DEFAULT_SEED) -> DataFrame:
 def ingest(listing: DataFrame, seed=DEFAULT_SEED) -> DataFrame:
     """Full ingest of a listing: one repaired sample per identity with its parse facts.
 
-    Each candidate file is parsed before the de-duplication, and only its
-    shape, its corruption reason and the top-left 8 x 8 cells go through the
-    shuffle.  Building the matrix from the aggregate's output keeps the
-    optimizer from inlining the parse into every cell of the matrix lambda.
+    Candidates are partitioned by identity once; each is parsed there and
+    only its shape, its corruption reason and the top-left 8 x 8 cells enter
+    the de-duplication.  Building the matrix from the aggregate's output keeps
+    the optimizer from inlining the parse into every cell of the matrix lambda.
     """
-    parsed = parse_files(candidate_files(listing)).withColumn(
+    parsed = parse_files(candidates_by_identity(listing)).withColumn(
         "top",
         F.transform(F.slice(F.col("parsed"), 1, N_FEATURES), lambda r: F.slice(r, 1, N_STEPS)),
     )
