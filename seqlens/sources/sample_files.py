@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from seqlens.config import shuffle_partitions
 from seqlens.functions.arrays import matrix_of
 from seqlens.functions.draws import uniform_between
+from seqlens.functions.text import strip_space
 
 N_FEATURES = 8
 N_STEPS = 8
@@ -95,19 +96,11 @@ def current_files(listing: DataFrame) -> DataFrame:
     )
 
 
-# White space ignored around a cell: the characters of Java's \s class.
-CELL_SPACE = " \t\n\x0b\f\r"
-
-
-def _strip(c: Column) -> Column:
-    return F.trim(c, F.lit(CELL_SPACE))
-
-
 def split_cells(body: Column) -> Column:
     """Lines on ``\\n`` or ``\\r\\n`` (one final empty line dropped), each split on commas and stripped."""
     lines = F.split(body, r"\r?\n", -1)
     lines = F.when(F.element_at(lines, -1) == F.lit(""), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-    return F.transform(lines, lambda line: F.transform(F.split(line, ",", -1), _strip))
+    return F.transform(lines, lambda line: F.transform(F.split(line, ",", -1), strip_space))
 
 
 def parse_cells(cells: Column) -> dict[str, Column]:

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seqlens.functions.text import strip_space
+
 
 def norm_key(c: Column) -> Column:
     """Student keys compare trimmed and upper-cased."""
-    return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.upper(strip_space(c))
 
 
 def norm_split(c: Column) -> Column:
     """``train`` or ``test`` after trimming and lower-casing, else null."""
-    s = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    s = F.lower(strip_space(c))
     return F.when(s.isin("train", "test"), s)
 
 
