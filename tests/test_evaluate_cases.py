@@ -128,6 +128,18 @@ def test_ordered_scan_matches_brute_force_on_skewed_groups(spark):
         assert (r["rank"], r["w_before"]) == expected[r.id]
 
 
+def test_ordered_scan_ranks_without_sums_match_brute_force(spark):
+    rnd = random.Random(5)
+    rows = [("hot" if i % 4 else rnd.choice(["a", None]), rnd.randint(0, 50), i) for i in range(2500)]
+    df = spark.createDataFrame(rows, "g string, v int, id int").repartition(3)
+    got = {r.id: r["rank"] for r in ordered_scan(df, ["g"], [F.col("v").asc(), F.col("id").desc()], num_blocks=5).collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], -r[2]))
+        expected.update({r[2]: rank for rank, r in enumerate(members)})
+    assert got == expected
+
+
 def test_quantiles_have_small_rank_error(spark):
     rnd = random.Random(11)
     vals = [round(rnd.random(), 2) for _ in range(5000)]
