@@ -174,27 +174,27 @@ def train_step(model: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray):
     dxhat = du * gamma
     dh = inv / n * (n * dxhat - dxhat.sum(axis=0) - xhat * (dxhat * xhat).sum(axis=0))
 
-    dw_ih = np.zeros_like(w_ih)
-    dw_hh = np.zeros_like(w_hh)
-    db = np.zeros(4 * hs)
+    # Gate gradients of every step are kept, so the weight gradients become one
+    # matrix product over all steps instead of one small product per step.
+    dzs = np.empty((steps, n, 4 * hs))
     dc = np.zeros((n, hs))
     for t in range(steps - 1, -1, -1):
-        h_prev, c_prev, i, f, g, o, tc = cache[t]
+        _, c_prev, i, f, g, o, tc = cache[t]
         do = dh * tc
         dc = dc + dh * o * (1.0 - tc * tc)
-        di = dc * g
-        dg = dc * i
-        df = dc * c_prev
-        dz = np.concatenate(
-            [di * i * (1.0 - i), df * f * (1.0 - f), dg * (1.0 - g * g), do * o * (1.0 - o)], axis=1
-        )
-        dw_ih += dz.T @ x[:, t, :]
-        dw_hh += dz.T @ h_prev
-        db += dz.sum(axis=0)
+        dz = dzs[t]
+        dz[:, :hs] = dc * g * i * (1.0 - i)
+        dz[:, hs:2 * hs] = dc * c_prev * f * (1.0 - f)
+        dz[:, 2 * hs:3 * hs] = dc * i * (1.0 - g * g)
+        dz[:, 3 * hs:] = do * o * (1.0 - o)
         dh = dz @ w_hh
         dc = dc * f
-    grads["lstm.weight_ih_l0"] = dw_ih
-    grads["lstm.weight_hh_l0"] = dw_hh
+    dz_all = dzs.reshape(steps * n, 4 * hs)
+    h_prev_all = np.stack([cache[t][0] for t in range(steps)]).reshape(steps * n, hs)
+    x_all = np.ascontiguousarray(x.transpose(1, 0, 2)).reshape(steps * n, -1)
+    db = dz_all.sum(axis=0)
+    grads["lstm.weight_ih_l0"] = dz_all.T @ x_all
+    grads["lstm.weight_hh_l0"] = dz_all.T @ h_prev_all
     grads["lstm.bias_ih_l0"] = db
     grads["lstm.bias_hh_l0"] = db.copy()
     var_unbiased = var * n / (n - 1) if n > 1 else var
@@ -209,19 +209,34 @@ class Adam:
         self.state = state if state is not None else {"step": 0, "m": {}, "v": {}}
 
     def update(self, model: dict[str, np.ndarray], grads: dict[str, np.ndarray]) -> None:
+        """One step: ``p -= lr / (1 - b1^k) * m / (sqrt(v) / sqrt(1 - b2^k) + eps)``.
+
+        The moments and parameters are updated in place to avoid temporaries
+        the size of the model.
+        """
         st = self.state
         st["step"] += 1
         k = st["step"]
+        step_size = self.lr / (1 - self.b1**k)
+        bias2_sqrt = np.sqrt(1 - self.b2**k)
         for name, g in grads.items():
             g = g + self.wd * model[name]
-            m = st["m"].get(name, np.zeros_like(g))
-            v = st["v"].get(name, np.zeros_like(g))
-            m = self.b1 * m + (1 - self.b1) * g
-            v = self.b2 * v + (1 - self.b2) * g * g
-            st["m"][name], st["v"][name] = m, v
-            m_hat = m / (1 - self.b1**k)
-            v_hat = v / (1 - self.b2**k)
-            model[name] = model[name] - self.lr * m_hat / (np.sqrt(v_hat) + self.eps)
+            m = st["m"].get(name)
+            v = st["v"].get(name)
+            if m is None:
+                m = st["m"][name] = np.zeros_like(g)
+                v = st["v"][name] = np.zeros_like(g)
+            m *= self.b1
+            m += (1 - self.b1) * g
+            g *= g
+            v *= self.b2
+            v += (1 - self.b2) * g
+            denom = np.sqrt(v)
+            denom /= bias2_sqrt
+            denom += self.eps
+            np.divide(m, denom, out=denom)
+            denom *= step_size
+            model[name] = model[name] - denom
 
 
 def update_running_stats(model: dict[str, np.ndarray], mu: np.ndarray, var_unbiased: np.ndarray) -> None:
