@@ -1,25 +1,35 @@
 """Streaming jobs over weekly readings: current values, late arrivals and course activity.
 
-Readings are read as a file stream in arrival order.  Each micro-batch is
-cleaned with the same rules as the batch jobs (quarantine, metric names, keys,
-units); quarantined rows go to a side log; valid rows are merged by
-``(student, feature, week)`` into the current-value table, keeping the latest
-``ingest_time`` and then the larger ``reading_id``.  The merge is a maximum,
-so replayed batches, re-delivered rows and late rows of any lag all give the
-same final table.  Progress is checkpointed, so a restart resumes where it
-stopped.
+Readings are read as a file stream in arrival order and cleaned with the same
+rules as the batch jobs (quarantine, metric names, keys, units).  Two queries
+run over the stream, each with its own checkpointed progress:
+
+* quarantined rows are appended to a side log, one folder per micro-batch,
+  read back once per ``reading_id``;
+* valid rows feed a streaming aggregation keyed by ``(student, feature, week)``
+  that keeps the latest ``ingest_time`` (then the larger ``reading_id``) in
+  Spark's state store.  In update mode each micro-batch emits only the keys it
+  changed, which are appended to the current table's change log.  The merge
+  is a maximum, so replayed batches, re-delivered rows and late rows of any
+  lag all give the same final table, and no batch rewrites the table.
+
+Course activity is an aggregate over the current values; it is refreshed from
+the current table when a run has processed the available input.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlens.config import work_dir
 from seqlens.sources import readings as rd
 from seqlens.sources.tables import read_table, table_path
-from seqlens.streaming.tables import AppendLog, VersionedTable, run_available, stream_files
+from seqlens.streaming.tables import AppendLog, LatestLog, VersionedTable, run_available, stream_files
 
+CELL_KEY = ["student_key", "feature_idx", "week"]
 CURRENT_SCHEMA = (
     "student_key string, feature_idx int, week int, value double, reading_id long, "
     "ingest_time timestamp, course_code string"
@@ -30,19 +40,15 @@ ACTIVITY_SCHEMA = "course_code string, feature_idx int, week int, n_students lon
 LATE_AFTER_SECONDS = 7 * 24 * 3600
 
 
-def merge_current(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Latest reading per (student, feature, week) over the current table and a batch of updates."""
-    latest = F.max(F.struct("ingest_time", "reading_id", "value", "course_code"))
-    cols = ["student_key", "feature_idx", "week", "ingest_time", "reading_id", "value", "course_code"]
+def current_value_updates(stream: DataFrame, students: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Streaming aggregation: the latest valid reading per student, feature and week so far."""
+    valid = rd.classify_readings(stream, students, catalog, distinct=False).where(F.col("reason").isNull())
+    latest = F.max(F.struct("ingest_time", "reading_id", F.col("ratio").alias("value"), "course_code"))
     return (
-        current.select(*cols)
-        .unionByName(updates.select(*cols))
-        .groupBy("student_key", "feature_idx", "week")
+        valid.groupBy(F.col("key").alias("student_key"), F.col("feature_idx").cast("int").alias("feature_idx"), "week")
         .agg(latest.alias("cur"))
         .select(
-            "student_key",
-            "feature_idx",
-            "week",
+            *CELL_KEY,
             F.col("cur.value").alias("value"),
             F.col("cur.reading_id").alias("reading_id"),
             F.col("cur.ingest_time").alias("ingest_time"),
@@ -59,38 +65,31 @@ def course_activity(current: DataFrame) -> DataFrame:
 
 
 class ReadingsUpsert:
-    """State of one streaming upsert: the current table, the quarantine log and the activity table."""
+    """One streaming upsert: the current-value change log, the quarantine log and the activity table."""
 
     def __init__(self, spark: SparkSession, root: str, students: DataFrame, catalog: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
         self.students = students
         self.catalog = catalog
-        self.current = VersionedTable(spark, f"{self.root}/current", CURRENT_SCHEMA)
+        self.current = LatestLog(spark, f"{self.root}/current", CURRENT_SCHEMA, CELL_KEY, ["ingest_time", "reading_id"])
         self.quarantine = AppendLog(spark, f"{self.root}/quarantine", QUARANTINE_SCHEMA, ["reading_id"])
         self.activity = VersionedTable(spark, f"{self.root}/activity", ACTIVITY_SCHEMA)
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_progress"
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        classified = rd.classify_readings(batch, self.students, self.catalog)
-        self.quarantine.append(
-            classified.where(F.col("reason").isNotNull()).select("reading_id", "reason"), batch_id
-        )
-        valid = classified.where(F.col("reason").isNull()).select(
-            F.col("key").alias("student_key"),
-            F.col("feature_idx").cast("int").alias("feature_idx"),
-            "week",
-            F.col("ratio").alias("value"),
-            "reading_id",
-            "ingest_time",
-            "course_code",
+    def _quarantine_batch(self, batch: DataFrame, batch_id: int) -> None:
+        classified = rd.classify_readings(batch, self.students, self.catalog, distinct=False)
+        self.quarantine.append(classified.where(F.col("reason").isNotNull()).select("reading_id", "reason"), batch_id)
+
+    def run(self, stream: DataFrame) -> None:
+        """Process the available input of ``stream`` and refresh the activity table."""
+        run_available(stream, self._quarantine_batch, f"{self.root}/_progress_quarantine")
+        run_available(
+            current_value_updates(stream, self.students, self.catalog),
+            self.current.append,
+            f"{self.root}/_progress_current",
+            output_mode="update",
         )
-        merged = merge_current(self.current.read(), valid)
-        self.current.commit(merged, batch_id)
-        self.activity.commit(course_activity(self.current.read()), batch_id)
+        self.activity.commit(course_activity(self.current.read()), time.time_ns() // 1000)
 
 
 def _readings_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -101,7 +100,7 @@ def _readings_stream(spark: SparkSession, data_dir: str, max_files: int | None =
 def run_readings_upsert(spark: SparkSession, stream: DataFrame, root: str, students: DataFrame,
                         catalog: DataFrame) -> ReadingsUpsert:
     job = ReadingsUpsert(spark, root, students, catalog)
-    run_available(stream, job.handle, job.checkpoint)
+    job.run(stream)
     return job
 
 

@@ -1,14 +1,18 @@
 """Streaming confusion counts over current test scores.
 
-The score log is read as a file stream.  Each micro-batch is merged into the
-current-score table keyed by run and sample (latest ``scored_at``, then the
-larger probability, valid rows only), and the confusion counts of the test
-split are recomputed from that table.  Re-delivered rows and replayed batches
-change nothing; progress is checkpointed for restarts.
+The score log is read as a file stream.  A streaming aggregation keyed by run
+and sample keeps the current score (latest ``scored_at``, then the larger
+probability, valid rows only) in Spark's state store; in update mode each
+micro-batch appends only the changed keys to the current-score change log.
+Confusion counts of the test split are refreshed from the current scores
+when a run has processed the available input.  Re-delivered rows and replayed
+batches change nothing; progress is checkpointed for restarts.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,44 +20,39 @@ from seqlens.config import work_dir
 from seqlens.operators import evaluate as ev
 from seqlens.sources.score_log import valid_score
 from seqlens.sources.tables import table_path
-from seqlens.streaming.tables import VersionedTable, run_available, stream_files
+from seqlens.streaming.tables import LatestLog, VersionedTable, run_available, stream_files
 
+SCORE_KEY = ["run_id", "sample_key"]
 CURRENT_SCHEMA = "run_id string, sample_key string, scored_at timestamp, probability double, split string, label int"
 CONFUSION_SCHEMA = "run_id string, label int, prediction int, n long"
 
 
-def merge_scores(current: DataFrame, batch: DataFrame) -> DataFrame:
-    cols = ["run_id", "sample_key", "scored_at", "probability", "split", "label"]
-    updates = batch.where(valid_score()).select(*cols)
+def current_score_updates(stream: DataFrame) -> DataFrame:
+    """Streaming aggregation: the current valid score per run and sample so far."""
     latest = F.max(F.struct("scored_at", "probability", "split", "label"))
     return (
-        current.select(*cols)
-        .unionByName(updates)
-        .groupBy("run_id", "sample_key")
+        stream.where(valid_score())
+        .groupBy(*SCORE_KEY)
         .agg(latest.alias("cur"))
-        .select("run_id", "sample_key", "cur.*")
+        .select(*SCORE_KEY, "cur.scored_at", "cur.probability", "cur.split", "cur.label")
     )
 
 
 class ScoreConfusion:
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
-        self.current = VersionedTable(spark, f"{self.root}/current", CURRENT_SCHEMA)
+        self.current = LatestLog(spark, f"{self.root}/current", CURRENT_SCHEMA, SCORE_KEY, ["scored_at", "probability"])
         self.confusion = VersionedTable(spark, f"{self.root}/confusion", CONFUSION_SCHEMA)
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_progress"
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.current.commit(merge_scores(self.current.read(), batch), batch_id)
+    def run(self, stream: DataFrame) -> None:
+        run_available(current_score_updates(stream), self.current.append, f"{self.root}/_progress", output_mode="update")
         test = self.current.read().where(F.col("split") == "test")
-        self.confusion.commit(ev.confusion_matrix(test, ("run_id",)), batch_id)
+        self.confusion.commit(ev.confusion_matrix(test, ("run_id",)), time.time_ns() // 1000)
 
 
 def run_score_confusion(spark: SparkSession, stream: DataFrame, root: str) -> ScoreConfusion:
     job = ScoreConfusion(spark, root)
-    run_available(stream, job.handle, job.checkpoint)
+    job.run(stream)
     return job
 
 

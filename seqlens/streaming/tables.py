@@ -66,6 +66,39 @@ class AppendLog:
         return df.dropDuplicates(self.key)
 
 
+class LatestLog:
+    """Change log of a keyed table of current rows, fed by a streaming aggregation in update mode.
+
+    The aggregation keeps the current row per key in Spark's state store and
+    emits only the keys a micro-batch changed; each batch appends those rows
+    to its own folder, so a batch costs what it changed, not the table size.
+    The current table is the greatest row per key over the log, ordered by
+    ``order`` then the other columns -- the same maximum the aggregation
+    computes -- so rows written again by a replayed batch, or superseded by a
+    later one, drop out.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: list[str], order: list[str]):
+        self.spark, self.root, self.schema, self.key, self.order = spark, root.rstrip("/"), schema, key, order
+        self._log = AppendLog(spark, root, schema, [])
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        self._log.append(df, batch_id)
+
+    def read(self) -> DataFrame:
+        try:
+            log = self.spark.read.schema(self.schema).parquet(f"{self.root}/batch-*")
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema)
+        rest = [c for c in log.columns if c not in self.key and c not in self.order]
+        latest = F.max(F.struct(*self.order, *rest))
+        return (
+            log.groupBy(*self.key)
+            .agg(latest.alias("_cur"))
+            .select(*[F.col(c) if c in self.key else F.col(f"_cur.{c}").alias(c) for c in log.columns])
+        )
+
+
 def stream_files(spark: SparkSession, folder: str, file_glob: str, schema, max_files: int | None = None) -> DataFrame:
     """A file stream over the Parquet files in ``folder`` whose names match ``file_glob``."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
@@ -74,10 +107,15 @@ def stream_files(spark: SparkSession, folder: str, file_glob: str, schema, max_f
     return reader.parquet(folder)
 
 
-def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Process everything available now through ``handler(batch_df, batch_id)`` and stop."""
+def run_available(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
+    """Process everything available now through ``handler(batch_df, batch_id)`` and stop.
+
+    Aggregating streams pass ``output_mode="update"``, so each batch holds only
+    the keys it changed.
+    """
     query = (
         stream.writeStream.foreachBatch(handler)
+        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
