@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from seqlens.config import broadcast_if_small
 from seqlens.functions.frames import join_keys
-from seqlens.operators.ranking import ordered_scan
+from seqlens.operators.ranking import ordered_scan, pin
 
 THRESHOLD = 0.5
 N_BINS = 50
@@ -167,16 +167,20 @@ def score_histogram(scores: DataFrame, group_cols: Sequence[str] = ("run_id",),
     Bin ``b`` holds ``lo + (b-1)w <= p < lo + b w``; the last bin also holds ``hi``.
     When ``lo == hi`` every row is in bin 1 and edges are null.
     """
-    rng = broadcast_if_small(score_range(scores, group_cols).withColumn("w", (F.col("hi") - F.col("lo")) / n_bins))
-    j = join_keys(scores, rng, group_cols)
+    # One pre-aggregate of distinct scores, written once, feeds the range, the
+    # counts and the label grid; ties (coarse runs) collapse before any other
+    # shuffle, and the score table is read and shuffled only once.
+    points = pin(scores.groupBy(*group_cols, "label", "probability").agg(F.count(F.lit(1)).alias("c")))
+    rng = broadcast_if_small(score_range(points, group_cols).withColumn("w", (F.col("hi") - F.col("lo")) / n_bins))
+    j = join_keys(points, rng, group_cols)
     p, lo, w = F.col("probability"), F.col("lo"), F.col("w")
     guess = F.floor((p - lo) / w).cast("int") + 1
     fixed = (
         F.when(p < lo + (guess - 1) * w, guess - 1).when(p >= lo + guess * w, guess + 1).otherwise(guess)
     )
     b = F.when(w == 0, F.lit(1)).otherwise(F.least(F.greatest(fixed, F.lit(1)), F.lit(n_bins)))
-    counts = j.groupBy(*group_cols, "label", b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    present = join_keys(scores.select(*group_cols, "label").distinct(), rng, group_cols)
+    counts = j.groupBy(*group_cols, "label", b.alias("bin")).agg(F.sum("c").alias("n"))
+    present = join_keys(points.select(*group_cols, "label").distinct(), rng, group_cols)
     grid = present.select(*group_cols, "label", "lo", "w", F.explode(F.sequence(F.lit(1), F.lit(n_bins))).alias("bin"))
     edges_ok = F.col("w") > 0
     return join_keys(grid, counts, [*group_cols, "label", "bin"], "left").select(
@@ -198,6 +202,8 @@ def score_density(scores: DataFrame, group_cols: Sequence[str] = ("run_id",), n_
     generated per value inside the map stage and summed before the shuffle.
     """
     keys = [*group_cols, "label"]
+    # Range, moments and distinct values all read one written copy of the scores.
+    scores = pin(scores.select(*keys, "probability"))
     width = score_range(scores, group_cols).select(*group_cols, ((F.col("hi") - F.col("lo")) / n_bins).alias("w"))
     stats = (
         scores.groupBy(*keys)
