@@ -39,9 +39,16 @@ def map_rows(values: Column, fn) -> Column:
     return F.transform(values, lambda row, f: fn(row, f))
 
 
-def array_mean(row: Column) -> Column:
-    total = F.aggregate(row, F.lit(0.0), lambda acc, x: acc + x)
-    return F.try_divide(total, F.size(row).cast("double"))
+def present_mean(row: Column) -> Column:
+    """Mean of the non-null elements (null when there are none)."""
+    acc = F.aggregate(
+        row,
+        F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("n")),
+        lambda a, x: F.when(
+            x.isNull(), a
+        ).otherwise(F.struct((a["s"] + x).alias("s"), (a["n"] + 1).alias("n"))),
+    )
+    return bind(acc, lambda a: F.try_divide(a["s"], a["n"].cast("double")))
 
 
 def n_steps(values: Column) -> Column:
