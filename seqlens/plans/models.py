@@ -14,12 +14,14 @@ from seqlens.operators import evaluate as ev
 from seqlens.operators import explain as xp
 from seqlens.operators import fit as ft
 from seqlens.operators import history
+from seqlens.operators import impute as imp
 from seqlens.operators import sampling
 from seqlens.operators import score as sc
 from seqlens.operators.ranking import pin
 from seqlens.plans import samples as sp
 from seqlens.plans import scores as spl
 from seqlens.sources import checkpoints as ck
+from seqlens.sources import readings as rd
 from seqlens.sources.tables import read_table
 
 RUN = ("run_id",)
@@ -90,14 +92,14 @@ def early_stop_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.early_stop_from_log(read_table(spark, data_dir, "epoch_log"))
 
 
-def _train_val(spark: SparkSession, data_dir: str):
-    train = sp.samples(spark, data_dir).where(F.col("split") == "train").select("sample_id", "label", "values")
+def _train_val(samples_df: DataFrame):
+    train = samples_df.where(F.col("split") == "train").select("sample_id", "label", "values")
     parts = sampling.split_exact(train, 0.2, sp.SAMPLING_SEED)
     return parts.where(F.col("part") == "train"), parts.where(F.col("part") == "val")
 
 
-def _fit(spark: SparkSession, data_dir: str, out: str, settings: ft.FitSettings | None = None):
-    train, val = _train_val(spark, data_dir)
+def _fit(spark: SparkSession, samples_df: DataFrame, out: str, settings: ft.FitSettings | None = None):
+    train, val = _train_val(samples_df)
     result = ft.fit_classifier(spark, train, val, settings)
     run_id = f"fit-{uuid.uuid4().hex[:8]}"
     ft.weights_frame(spark, result.model, run_id).write.mode("errorifexists").parquet(f"{out}/weights")
@@ -112,21 +114,33 @@ def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     :func:`model_roundtrip` can load them, beside the history table.
     """
     out = work_dir(spark, "fit")
-    _fit(spark, data_dir, out)
+    _fit(spark, sp.samples(spark, data_dir), out)
     return spark.read.parquet(f"{out}/history").select(
         "epoch", "train_loss", "train_acc", "val_loss", "val_acc"
     )
 
 
-def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole training job: ingest, split, fit with early stopping, save, and test the best model."""
-    out = work_dir(spark, "train")
-    result, train, val, run_id = _fit(spark, data_dir, out)
-    test = sp.samples(spark, data_dir).where(F.col("split") == "test").select("sample_id", "label", "values")
+TRAIN_REPORT_SCHEMA = (
+    "n_train bigint, n_val bigint, n_test bigint, epochs_run int, best_epoch int, "
+    "test_accuracy double, test_f1 double"
+)
+
+
+def fit_and_test(spark: SparkSession, samples_df: DataFrame, out: str, pinned: bool = False) -> tuple:
+    """Split the train samples, fit with early stopping, save weights and history, test the best model.
+
+    The samples are written once (unless ``pinned`` says they already are), so
+    the split, the fit and the test read one copy.  Returns the report values
+    in the order of :data:`TRAIN_REPORT_SCHEMA`.
+    """
+    if not pinned:
+        samples_df = pin(samples_df.select("sample_id", "label", "split", "values"))
+    result, train, val, run_id = _fit(spark, samples_df, out)
+    test = samples_df.where(F.col("split") == "test").select("sample_id", "label", "values")
     weights = spark.read.parquet(f"{out}/weights")
     models = ck.broadcast_models(spark, weights)
     metrics = ev.binary_metrics(sc.score_sequences(test, models), RUN).first()
-    row = (
+    return (
         train.count(),
         val.count(),
         test.count(),
@@ -135,8 +149,39 @@ def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
         float(metrics["accuracy"]) if metrics else None,
         float(metrics["f1"]) if metrics else None,
     )
-    schema = ("n_train bigint, n_val bigint, n_test bigint, epochs_run int, best_epoch int, "
-              "test_accuracy double, test_f1 double")
+
+
+def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole training job: ingest, split, fit with early stopping, save, and test the best model."""
+    out = work_dir(spark, "train")
+    row = fit_and_test(spark, sp.samples(spark, data_dir), out)
+    spark.createDataFrame([row], TRAIN_REPORT_SCHEMA).write.mode("errorifexists").parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
+
+
+def fit_from_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training job over samples built from readings, with missing cells imputed.
+
+    A missing week takes the feature's last reported value, or its first one
+    when nothing was reported before; a feature never reported takes that
+    feature's mean over all reported cells.  The report row carries the
+    number of imputed cells beside the usual counts and held-out metrics.
+    """
+    out = work_dir(spark, "fit_from_readings")
+    built = rd.build_samples_from_readings(
+        read_table(spark, data_dir, "readings"),
+        read_table(spark, data_dir, "students"),
+        read_table(spark, data_dir, "feature_catalog"),
+    )
+    # A feature that no reading ever reported cannot be filled; such samples cannot be scored.
+    filled = pin(
+        imp.impute_missing(built)
+        .where(imp.is_complete(F.col("values")))
+        .select("sample_id", "label", "split", "values", "n_imputed")
+    )
+    n_imputed = filled.agg(F.sum("n_imputed")).first()[0] or 0
+    row = fit_and_test(spark, filled, out, pinned=True) + (int(n_imputed),)
+    schema = TRAIN_REPORT_SCHEMA + ", imputed_cells bigint"
     spark.createDataFrame([row], schema).write.mode("errorifexists").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
 

@@ -75,3 +75,18 @@ def test_train_job_accepts_on_generated_samples(spark, data_root):
     assert row.n_val == (row.n_train + row.n_val) // 5
     assert 1 <= row.best_epoch <= row.epochs_run <= 30
     assert row.test_accuracy >= 0.85
+
+
+def test_fit_from_readings_reports_counts_and_imputation(spark, small_dir):
+    from seqlens.operators.impute import impute_missing, is_complete
+    from seqlens.sources import readings as rd
+    from seqlens.sources.tables import read_table
+
+    row = models.fit_from_readings(spark, small_dir).first()
+    built = rd.build_samples_from_readings(
+        read_table(spark, small_dir, "readings"), read_table(spark, small_dir, "students"),
+        read_table(spark, small_dir, "feature_catalog"))
+    usable = impute_missing(built).where(is_complete(F.col("values")))
+    assert row.n_train + row.n_val + row.n_test == usable.count()
+    assert row.imputed_cells == usable.agg(F.sum("n_imputed")).first()[0]
+    assert 0.0 <= row.test_accuracy <= 1.0
