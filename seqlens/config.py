@@ -25,6 +25,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        # Sample rows are small but costly (array lambdas, keyed draws): let adaptive
+        # execution keep one partition per core instead of merging to 1 MB partitions.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")

@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqlens.config import shuffle_partitions
 from seqlens.functions.arrays import matrix_of
 from seqlens.functions.draws import uniform_between
 from seqlens.functions.text import strip_space
@@ -50,49 +49,44 @@ def candidate_files(listing: DataFrame) -> DataFrame:
     )
 
 
-def candidates_by_identity(listing: DataFrame) -> DataFrame:
-    """Candidate files hash-partitioned by ``sample_id`` into the session's shuffle partitions.
-
-    This is the ingest's only shuffle: the de-duplication by identity reuses
-    it, and the CPU-heavy parse after it runs on as many tasks as there are
-    shuffle partitions, whatever the file layout of the listing.  The count is
-    explicit so adaptive execution does not coalesce a small but costly stage
-    into a single task.
-    """
-    return candidate_files(listing).repartition(shuffle_partitions(listing.sparkSession), "sample_id")
-
-
 def skipped_files(listing: DataFrame) -> DataFrame:
     """Listing rows that are not sample files (other folders, labels, splits or extensions)."""
     return listing.where(~F.coalesce(F.col("path").rlike(CANDIDATE_PATH), F.lit(False)))
 
 
-def current_files(listing: DataFrame) -> DataFrame:
+LATEST_FIELDS = ("modified_at", "path", "batch_id", "label", "split", "stem")
+
+
+def _latest_struct() -> Column:
+    return F.max(F.struct(*LATEST_FIELDS, "body"))
+
+
+def latest_files(listing: DataFrame) -> DataFrame:
     """One current candidate per sample_id: the latest ``modified_at``, then the larger path.
 
-    Also counts the identity's listings (copies included) and distinct bodies.
+    The aggregate combines map-side, so copies of a file and older versions
+    collapse within each task before the shuffle by identity; even one file
+    listed a great many times costs one row per task.
     """
-    latest = F.max(F.struct("modified_at", "path", "batch_id", "body", "label", "split", "stem"))
     return (
-        candidates_by_identity(listing)
+        candidate_files(listing)
+        .groupBy("sample_id")
+        .agg(_latest_struct().alias("cur"))
+        .select("sample_id", *[f"cur.{c}" for c in LATEST_FIELDS], "cur.body")
+    )
+
+
+def current_files(listing: DataFrame) -> DataFrame:
+    """:func:`latest_files` with the identity's listings (copies included) and distinct bodies."""
+    return (
+        candidate_files(listing)
         .groupBy("sample_id")
         .agg(
-            latest.alias("cur"),
+            _latest_struct().alias("cur"),
             F.count(F.lit(1)).cast("int").alias("n_listed"),
             F.countDistinct("body").cast("int").alias("n_versions"),
         )
-        .select(
-            "sample_id",
-            "cur.label",
-            "cur.split",
-            "cur.stem",
-            "cur.path",
-            "cur.batch_id",
-            "cur.modified_at",
-            "cur.body",
-            "n_listed",
-            "n_versions",
-        )
+        .select("sample_id", *[f"cur.{c}" for c in LATEST_FIELDS], "cur.body", "n_listed", "n_versions")
     )
 
 
@@ -181,23 +175,17 @@ def repair(parsed_files: DataFrame, seed=DEFAULT_SEED) -> DataFrame:
 def ingest(listing: DataFrame, seed=DEFAULT_SEED) -> DataFrame:
     """Full ingest of a listing: one repaired sample per identity with its parse facts.
 
-    Candidates are partitioned by identity once; each is parsed there and
-    only its shape, its corruption reason and the top-left 8 x 8 cells enter
-    the de-duplication.  Building the matrix from the aggregate's output keeps
-    the optimizer from inlining the parse into every cell of the matrix lambda.
+    The current file of each identity is chosen on the raw listing (one
+    shuffle, combined map-side), and only that file is parsed, once.  The
+    top-left 8 x 8 cells are cut out in their own projection, read twice by
+    the repair, so the optimizer keeps the parse out of the per-cell lambda
+    that builds the matrix.
     """
-    parsed = parse_files(candidates_by_identity(listing)).withColumn(
-        "top",
+    parsed = parse_files(latest_files(listing)).withColumn(
+        "parsed",
         F.transform(F.slice(F.col("parsed"), 1, N_FEATURES), lambda r: F.slice(r, 1, N_STEPS)),
     )
-    latest = F.max(
-        F.struct(
-            "modified_at", "path", "batch_id", "label", "split", "stem", "orig_rows", "orig_cols", "reason",
-            F.col("top").alias("parsed"),
-        )
-    )
-    current = parsed.groupBy("sample_id").agg(latest.alias("cur")).select("sample_id", "cur.*")
-    return repair(current, seed).select(
+    return repair(parsed, seed).select(
         "sample_id",
         "label",
         "split",
