@@ -175,17 +175,25 @@ def repair(parsed_files: DataFrame, seed=DEFAULT_SEED) -> DataFrame:
 def ingest(listing: DataFrame, seed=DEFAULT_SEED) -> DataFrame:
     """Full ingest of a listing: one repaired sample per identity with its parse facts.
 
-    The current file of each identity is chosen on the raw listing (one
-    shuffle, combined map-side), and only that file is parsed, once.  The
-    top-left 8 x 8 cells are cut out in their own projection, read twice by
-    the repair, so the optimizer keeps the parse out of the per-cell lambda
+    Each candidate file is parsed where it is read, and only its shape, its
+    corruption reason and the top-left 8 x 8 cells enter the de-duplication,
+    whose aggregate combines map-side: copies of a file and older versions
+    collapse within each task before the single shuffle by identity.  The
+    aggregate is also the boundary that keeps the optimizer from copying the
+    parse into later filters (on ``status``) and into the per-cell lambda
     that builds the matrix.
     """
-    parsed = parse_files(latest_files(listing)).withColumn(
-        "parsed",
+    parsed = parse_files(candidate_files(listing)).withColumn(
+        "top",
         F.transform(F.slice(F.col("parsed"), 1, N_FEATURES), lambda r: F.slice(r, 1, N_STEPS)),
     )
-    return repair(parsed, seed).select(
+    latest = F.max(
+        F.struct(
+            *LATEST_FIELDS, "orig_rows", "orig_cols", "reason", F.col("top").alias("parsed"),
+        )
+    )
+    current = parsed.groupBy("sample_id").agg(latest.alias("cur")).select("sample_id", "cur.*")
+    return repair(current, seed).select(
         "sample_id",
         "label",
         "split",
