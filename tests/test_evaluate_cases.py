@@ -28,7 +28,7 @@ def test_confusion_and_ratios_with_tie(spark):
         assert v == pytest.approx(0.75)
 
 
-def test_published_counts_give_published_ratios(spark):
+def test_confusion_counts_give_known_ratios(spark):
     rows = (
         [("r", f"a{i}", 1, 0.9) for i in range(909)]
         + [("r", f"b{i}", 0, 0.9) for i in range(76)]
