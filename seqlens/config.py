@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
 import uuid
 
@@ -53,9 +52,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Jobs write their outputs and streaming progress below it.  When the
-    session names none (a local test session), a fresh folder is made and
-    registered so later calls in the same session reuse it.
+    Jobs write their outputs, pinned intermediates and streaming progress
+    below it, so on a cluster it must be shared storage named by
+    ``spark.checkpoint.dir``.  Only a local-mode session without that setting
+    (a test or a laptop) gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -65,8 +65,10 @@ def checkpoint_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir() or root
     if root is None:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder; jobs write their outputs below it")
         root = tempfile.mkdtemp(prefix="seqlens-ckpt-")
-        log.warning("spark.checkpoint.dir is unset; using %s for this session", root)
+        log.warning("spark.checkpoint.dir is unset; using %s for this local session", root)
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
     return root
@@ -78,21 +80,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/seqlens/{name}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code on executors can open the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def ensure_local_dir(path: str) -> str:
-    p = local_path(path)
-    os.makedirs(p, exist_ok=True)
-    return p
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it under ``max_rows``.
 
