@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqlens.config import work_dir
+
 from seqlens.functions.frames import join_keys
 from seqlens.operators import evaluate as ev
 from seqlens.sources import score_log as sl
@@ -55,8 +57,13 @@ def score_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report row per run.  Score-log runs carry no attributions, so top features stay null."""
-    return ev.evaluation_summary(test_scores(spark, data_dir), None, RUN)
+    """Report row per run, written as a table under a fresh job folder and read back.
+
+    Score-log runs carry no attributions, so top features stay null.
+    """
+    out = work_dir(spark, "evaluation_summary")
+    ev.evaluation_summary(test_scores(spark, data_dir), None, RUN).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
 
 
 def loss_and_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
