@@ -54,10 +54,14 @@ def ingest_sample_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the export listing into one repaired 8 x 8 sample per identity.
 
     The samples table is written to a new folder, partitioned by label and
-    split; the listing is only read.  The returned frame reads the written table.
+    split, beside the run's counts of total, successful and failed samples;
+    the listing is only read.  The returned frame reads the written table.
     """
     out = work_dir(spark, "ingest")
-    return write_samples_table(samples(spark, data_dir), f"{out}/samples")
+    written = write_samples_table(samples(spark, data_dir), f"{out}/samples")
+    # Counts of the run, from the written samples and the listing's skipped files.
+    sf.ingest_summary(written, listing(spark, data_dir)).coalesce(1).write.mode("errorifexists").parquet(f"{out}/summary")
+    return written
 
 
 def dedupe_sample_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,21 +13,33 @@ from seqlens.sources import score_log as sl
 from seqlens.sources.students import norm_key
 from seqlens.sources.students import students_current as merge_students
 from seqlens.sources.tables import read_table
+from seqlens.sources.upsert import upsert_latest
 
 RUN = ("run_id",)
 
 
-def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current valid score per run and sample (the run scores)."""
+def run_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current valid score per run and sample, computed from the score log (nothing written)."""
     return sl.current_scores(read_table(spark, data_dir, "score_log"))
 
 
+def current_scores(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Upsert the score log into the current-score table at ``target`` (default: a new job folder).
+
+    Merging the same log again, or a log with re-delivered rows, leaves the table unchanged.
+    """
+    target = target or work_dir(spark, "current_scores")
+    return upsert_latest(
+        spark, target, run_scores(spark, data_dir), ["run_id", "sample_key"], ["scored_at", "probability"], ["n_rows"]
+    )
+
+
 def test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sl.test_scores(current_scores(spark, data_dir))
+    return sl.test_scores(run_scores(spark, data_dir))
 
 
 def threshold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.threshold_scores(current_scores(spark, data_dir)).select(
+    return ev.threshold_scores(run_scores(spark, data_dir)).select(
         "run_id", "sample_key", "label", "probability", "prediction"
     )
 
@@ -71,7 +83,7 @@ def loss_and_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.approx_score_quantiles(current_scores(spark, data_dir), RUN)
+    return ev.approx_score_quantiles(run_scores(spark, data_dir), RUN)
 
 
 def metrics_by_course(spark: SparkSession, data_dir: str) -> DataFrame:

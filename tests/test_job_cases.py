@@ -90,3 +90,32 @@ def test_fit_from_readings_reports_counts_and_imputation(spark, small_dir):
     assert row.n_train + row.n_val + row.n_test == usable.count()
     assert row.imputed_cells == usable.agg(F.sum("n_imputed")).first()[0]
     assert 0.0 <= row.test_accuracy <= 1.0
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.select(*sorted(df.columns)).collect()), key=lambda t: tuple(str(x) for x in t))
+
+
+def test_upserts_are_unchanged_by_a_rerun(spark, odd_dir, tmp_path):
+    from seqlens.plans import cohort, scores
+
+    first = scores.current_scores(spark, odd_dir, str(tmp_path / "scores"))
+    once = _rows(first)
+    again = scores.current_scores(spark, odd_dir, str(tmp_path / "scores"))
+    assert _rows(again) == once
+    students_once = _rows(cohort.students_current(spark, odd_dir, str(tmp_path / "students")))
+    students_again = _rows(cohort.students_current(spark, odd_dir, str(tmp_path / "students")))
+    assert students_again == students_once
+
+
+def test_score_upsert_ignores_redelivered_rows(spark, odd_dir, tmp_path):
+    from seqlens.plans import scores
+    from seqlens.sources.upsert import upsert_latest
+
+    target = str(tmp_path / "scores")
+    base = scores.run_scores(spark, odd_dir)
+    upsert_latest(spark, target, base, ["run_id", "sample_key"], ["scored_at", "probability"], ["n_rows"])
+    redelivered = base.unionByName(base.limit(50))
+    merged = upsert_latest(spark, target, redelivered.dropDuplicates(["run_id", "sample_key"]),
+                           ["run_id", "sample_key"], ["scored_at", "probability"], ["n_rows"])
+    assert _rows(merged) == _rows(base)
