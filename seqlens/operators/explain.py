@@ -230,6 +230,23 @@ def feature_importance(attributions: DataFrame, catalog: DataFrame) -> DataFrame
     ).orderBy("run_id", F.desc("importance"), "feature_idx")
 
 
+def importance_by_course(attributions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per run, course and feature: explained samples and the mean absolute attribution.
+
+    ``attributions`` carry a ``course_code`` per explained sample (null when
+    the student is unknown).  The table is bounded by the explained samples
+    and the catalog is one row per feature.
+    """
+    names = broadcast_if_small(catalog.select("feature_idx", "display_name"), 10_000)
+    per = attributions.groupBy("run_id", "course_code", "feature_idx").agg(
+        F.countDistinct("sample_id").alias("n_samples"),
+        F.avg(F.abs("phi")).alias("mean_abs_phi"),
+    )
+    return per.join(names, "feature_idx", "left").select(
+        "run_id", "course_code", "feature_idx", "display_name", "n_samples", "mean_abs_phi"
+    )
+
+
 def top_features(importance: DataFrame, k: int = 3) -> DataFrame:
     """The display names of the ``k`` most important features per run, joined by ', '."""
     from pyspark.sql import Window

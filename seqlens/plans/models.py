@@ -22,6 +22,8 @@ from seqlens.plans import samples as sp
 from seqlens.plans import scores as spl
 from seqlens.sources import checkpoints as ck
 from seqlens.sources import readings as rd
+from seqlens.sources.students import norm_key
+from seqlens.sources.students import students_current as merge_students
 from seqlens.sources.tables import read_table
 
 RUN = ("run_id",)
@@ -220,6 +222,17 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return xp.top_features(feature_importance(spark, data_dir))
 
 
+def attributions_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which metrics drive each run's risk scores in each course, over the explained test samples."""
+    courses = merge_students(read_table(spark, data_dir, "students")).select("student_key", "course_code")
+    # An explained sample's stem is its student key.
+    attr = attributions(spark, data_dir).withColumn(
+        "student_key", norm_key(F.element_at(F.split(F.col("sample_id"), "/"), -1))
+    )
+    with_course = attr.join(courses, "student_key", "left")
+    return xp.importance_by_course(with_course, read_table(spark, data_dir, "feature_catalog"))
+
+
 def export_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every result of an evaluation as files, one folder per artifact, partitioned by run.
 

@@ -119,3 +119,21 @@ def test_score_upsert_ignores_redelivered_rows(spark, odd_dir, tmp_path):
     merged = upsert_latest(spark, target, redelivered.dropDuplicates(["run_id", "sample_key"]),
                            ["run_id", "sample_key"], ["scored_at", "probability"], ["n_rows"])
     assert _rows(merged) == _rows(base)
+
+
+def test_importance_by_course_matches_brute_force(spark):
+    rows, _ = attributions_frame(spark)
+    course = {"s1": "C-1", "s2": "C-1", "s3": None}
+    df = spark.createDataFrame(
+        [r + (course[r[1]],) for r in rows], ATTR_SCHEMA + ", course_code string"
+    )
+    catalog = spark.createDataFrame([(0, "a", "Alpha"), (1, "b", "Beta")], "feature_idx int, name string, display_name string")
+    got = {(r.run_id, r.course_code, r.feature_idx): r for r in xp.importance_by_course(df, catalog).collect()}
+    groups = {}
+    for r in rows:
+        groups.setdefault((r[0], course[r[1]], r[3]), []).append((r[1], abs(r[6])))
+    assert set(got) == set(groups)
+    for k, members in groups.items():
+        assert got[k].n_samples == len({m[0] for m in members})
+        assert got[k].mean_abs_phi == pytest.approx(sum(m[1] for m in members) / len(members))
+        assert got[k].display_name == ("Alpha" if k[2] == 0 else "Beta")
