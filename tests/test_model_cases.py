@@ -193,3 +193,53 @@ def test_roundtrip_counts(spark):
     df = spark.createDataFrame(rows, "run_id string, tensor_name string, shape array<int>, data array<double>")
     r = ck.model_roundtrip(df.union(df)).first()
     assert (r.hidden_size, r.n_tensors, r.n_values) == (1, 11, 23)
+
+
+def _score_by_formula(tensors, matrix, steps):
+    """The scoring formula with scalar loops: row-major weights, gates i, f, g, o, running batch norm."""
+    def sig(z):
+        return 1.0 / (1.0 + math.exp(-z))
+
+    w_ih, w_hh = tensors["lstm.weight_ih_l0"], tensors["lstm.weight_hh_l0"]
+    b_ih, b_hh = tensors["lstm.bias_ih_l0"], tensors["lstm.bias_hh_l0"]
+    hs = len(tensors["batch_norm.weight"])
+    n_in = len(matrix)
+    h, c = [0.0] * hs, [0.0] * hs
+    for t in range(steps):
+        x = [matrix[f][t] for f in range(n_in)]
+        z = [
+            sum(w_ih[r * n_in + k] * x[k] for k in range(n_in)) + b_ih[r]
+            + sum(w_hh[r * hs + k] * h[k] for k in range(hs)) + b_hh[r]
+            for r in range(4 * hs)
+        ]
+        c = [sig(z[hs + j]) * c[j] + sig(z[j]) * math.tanh(z[2 * hs + j]) for j in range(hs)]
+        h = [sig(z[3 * hs + j]) * math.tanh(c[j]) for j in range(hs)]
+    u = [
+        tensors["batch_norm.weight"][j] * (h[j] - tensors["batch_norm.running_mean"][j])
+        / math.sqrt(tensors["batch_norm.running_var"][j] + 1e-5) + tensors["batch_norm.bias"][j]
+        for j in range(hs)
+    ]
+    return sig(sum(tensors["fc.weight"][j] * u[j] for j in range(hs)) + tensors["fc.bias"][0])
+
+
+def test_scoring_queries_match_the_formula_on_saved_models(spark, small_dir, data_root):
+    from pyspark.sql import functions as F
+
+    from seqlens.plans import models, samples
+
+    tensors = {}
+    for r in spark.read.parquet(f"{small_dir}/checkpoints.parquet").collect():
+        tensors.setdefault(r.run_id, {})[r.tensor_name] = list(r.data)
+    ok = {r.sample_id: r["values"] for r in samples.ok_samples(spark, small_dir).orderBy("sample_id").limit(3).collect()}
+    got = models.score_sequences(spark, small_dir).where(F.col("sample_id").isin(list(ok))).collect()
+    assert len(got) == len(ok) * len(tensors)
+    for r in got:
+        assert r.probability == pytest.approx(_score_by_formula(tensors[r.run_id], ok[r.sample_id], 8), abs=1e-9)
+    # Exports narrower than eight weeks first occur in the larger tables.
+    wider = f"{data_root}/sf0.1"
+    short = models.score_variable_length(spark, wider).where(F.col("seq_len") < 8).limit(4).collect()
+    assert short
+    ing = {r.sample_id: r["values"] for r in samples.ingested(spark, wider).collect()}
+    for r in short:
+        expected = _score_by_formula(tensors[r.run_id], ing[r.sample_id], r.seq_len)
+        assert r.probability == pytest.approx(expected, abs=1e-9)
