@@ -64,6 +64,19 @@ def ingest_sample_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def ingest_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest exports stored as files below ``folder`` (``exports/{batch}/{label}/{split}/...``).
+
+    The same job as :func:`ingest_sample_files`, fed by the folder instead of
+    a listing table; the samples and counts are written under a new job folder.
+    """
+    out = work_dir(spark, "ingest_folder")
+    lst = sf.listing_from_folder(spark, folder)
+    written = write_samples_table(sf.samples_of(sf.ingest(lst, INGEST_SEED)), f"{out}/samples")
+    sf.ingest_summary(written, lst).coalesce(1).write.mode("errorifexists").parquet(f"{out}/summary")
+    return written
+
+
 def dedupe_sample_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return sf.dedupe_exports(listing(spark, data_dir))
 

@@ -18,7 +18,10 @@ de-duplication by sample identity.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from urllib.parse import urlparse
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlens.functions.arrays import matrix_of
@@ -37,6 +40,28 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 PAD_LO, PAD_HI = 0.2, 0.8
 
 
+def listing_from_folder(spark: SparkSession, root: str) -> DataFrame:
+    """An export folder tree as a listing with the columns of the listing table.
+
+    Every file below ``root`` is read whole by Spark's binary file source, on
+    the executors, so a folder of many small exports is one distributed scan;
+    ``path`` is relative to ``root`` (``exports/{batch}/{label}/{split}/...``),
+    ``body`` the file decoded as UTF-8.  Spark's file sources skip zero-byte
+    files, so an empty export does not appear here as it does in a listing.
+    """
+    root_path = urlparse(root).path.rstrip("/")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    # Listed paths carry the scheme (file:, hdfs://host, ...); keep what follows the root folder.
+    rel = F.regexp_extract(F.col("path"), "^.*?" + re.escape(root_path + "/") + "(.*)$", 1)
+    return files.select(
+        rel.alias("path"),
+        F.decode(F.col("content"), "UTF-8").alias("body"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+        F.regexp_extract(rel, r"^exports/([^/]+)/", 1).alias("batch_id"),
+    )
+
+
 def candidate_files(listing: DataFrame) -> DataFrame:
     """Listing rows that are sample files, with label, split, stem and sample_id."""
     path = F.col("path")

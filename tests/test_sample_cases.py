@@ -232,3 +232,33 @@ def test_matrix_files_round_trip(spark, tmp_path):
     assert parsed == vals
     second = write_matrix_files(df.where("label = 1"), target).collect()
     assert [r.path for r in second] == ["1/test/a.csv"]
+
+
+def test_folder_listing_ingests_like_the_listing_table(spark, tmp_path):
+    from seqlens.sources import sample_files as sfl
+
+    # Exports made up for the test, written as real files: one ok, one reshaped, one corrupt,
+    # one skipped by extension and one re-export in a later batch.
+    files = {
+        "exports/b1/0/train/S01.csv": matrix_text(8, 8),
+        "exports/b1/1/test/S02.csv": matrix_text(6, 5),
+        "exports/b1/1/train/S03.csv": matrix_text(8, 8).replace("0.000000", "n/a", 1),
+        "exports/b1/0/test/S04.txt": matrix_text(8, 8),
+        "exports/b2/0/train/S01.csv": matrix_text(8, 7),
+    }
+    for rel, body in files.items():
+        p = tmp_path / rel
+        p.parent.mkdir(parents=True, exist_ok=True)
+        p.write_text(body)
+    listing = sfl.listing_from_folder(spark, str(tmp_path))
+    got = {r.path: r for r in listing.collect()}
+    assert set(got) == set(files)
+    assert all(got[k].body == v and got[k].batch_id == k.split("/")[1] for k, v in files.items())
+    by_folder = {r.sample_id: (r.status, r.orig_cols) for r in sfl.ingest(listing).collect()}
+    table = spark.createDataFrame(
+        [(k, v, len(v.encode()), got[k].modified_at, k.split("/")[1]) for k, v in files.items()],
+        "path string, body string, size_bytes bigint, modified_at timestamp, batch_id string",
+    )
+    by_table = {r.sample_id: (r.status, r.orig_cols) for r in sfl.ingest(table).collect()}
+    assert by_folder == by_table
+    assert set(by_folder) == {"0/train/S01", "1/test/S02", "1/train/S03"}
