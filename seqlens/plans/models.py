@@ -190,7 +190,8 @@ def fit_from_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attributions(spark: SparkSession, data_dir: str, n_masks: int = xp.DEFAULT_MASKS) -> DataFrame:
     """Kernel SHAP of up to five test samples per class against up to 100 background samples, per valid run."""
-    test = sp.samples(spark, data_dir).where(F.col("split") == "test").select("sample_id", "label", "values")
+    # Written once: the choice of explained samples, the background and their rows all read it.
+    test = pin(sp.samples(spark, data_dir).where(F.col("split") == "test").select("sample_id", "label", "values"))
     chosen = sampling.sample_per_class(test.select("sample_id", "label"), EXPLAINED_PER_CLASS, EXPLAIN_SEED)
     explained = test.join(chosen.select("sample_id"), "sample_id", "left_semi")
     bg_ids = sampling.sample_background(test.select("sample_id"), BACKGROUND_SIZE, EXPLAIN_SEED)
