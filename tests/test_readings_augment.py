@@ -1,7 +1,6 @@
 """Perturbations keep missing cells missing; the readings-based augmentation keeps each sample's pattern."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from seqlens.functions.draws import uniform_py
 from seqlens.operators import augment

@@ -4,7 +4,6 @@ import math
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from seqlens.functions.draws import uniform, uniform_py
 from seqlens.operators import augment, reshape, sampling, trends
