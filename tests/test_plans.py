@@ -28,3 +28,23 @@ def test_readings_cells_combine_before_the_shuffle(spark, small_dir):
     final = plan.index("functions=[max(struct(ingest_time")
     partial = plan.index("functions=[partial_max(struct(ingest_time")
     assert final < plan.index("Exchange hashpartitioning", final) < partial
+
+
+def test_rank_only_ordered_scan_shuffles_rows_once(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from seqlens.operators import ranking
+
+    seen = []
+    real_pin = ranking.pin
+
+    def capture(df):
+        seen.append(physical(df))
+        return real_pin(df)
+
+    monkeypatch.setattr(ranking, "pin", capture)
+    df = spark.range(500).withColumn("g", F.col("id") % 3)
+    ranking.ordered_scan(df, ["g"], [F.col("id").desc()], num_blocks=4).collect()
+    ranked_rows = seen[0]
+    assert ranked_rows.count("Exchange") == 1 and "rangepartitioning" in ranked_rows
+    assert "Window" not in ranked_rows
