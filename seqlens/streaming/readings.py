@@ -13,8 +13,9 @@ run over the stream, each with its own checkpointed progress:
   is a maximum, so replayed batches, re-delivered rows and late rows of any
   lag all give the same final table, and no batch rewrites the table.
 
-Course activity is an aggregate over the current values; it is refreshed from
-the current table when a run has processed the available input.
+Course activity is an aggregate over the current values (one row per course,
+metric and week); it is refreshed from the current table every few
+micro-batches and when a run has processed the available input.
 """
 
 from __future__ import annotations
@@ -38,6 +39,10 @@ QUARANTINE_SCHEMA = "reading_id long, reason string"
 LATE_SCHEMA = "reading_id long, student_key string, lag_seconds long"
 ACTIVITY_SCHEMA = "course_code string, feature_idx int, week int, n_students long, mean_value double"
 LATE_AFTER_SECONDS = 7 * 24 * 3600
+# Micro-batches between refreshes of the course activity table.  A refresh reads
+# the current table, so it is amortised over several batches rather than paid
+# on every one.
+ACTIVITY_EVERY = 10
 
 
 def current_value_updates(stream: DataFrame, students: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -67,8 +72,10 @@ def course_activity(current: DataFrame) -> DataFrame:
 class ReadingsUpsert:
     """One streaming upsert: the current-value change log, the quarantine log and the activity table."""
 
-    def __init__(self, spark: SparkSession, root: str, students: DataFrame, catalog: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, students: DataFrame, catalog: DataFrame,
+                 activity_every: int = ACTIVITY_EVERY):
         self.spark = spark
+        self.activity_every = max(int(activity_every), 1)
         self.root = root.rstrip("/")
         self.students = students
         self.catalog = catalog
@@ -80,16 +87,26 @@ class ReadingsUpsert:
         classified = rd.classify_readings(batch, self.students, self.catalog, distinct=False)
         self.quarantine.append(classified.where(F.col("reason").isNotNull()).select("reading_id", "reason"), batch_id)
 
+    def _current_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.current.append(batch, batch_id)
+        if (batch_id + 1) % self.activity_every == 0:
+            self.refresh_activity()
+
+    def refresh_activity(self) -> None:
+        """Recompute the activity table (one row per course, metric and week) from the current values."""
+        self.activity.commit(course_activity(self.current.read()), time.time_ns() // 1000)
+
     def run(self, stream: DataFrame) -> None:
-        """Process the available input of ``stream`` and refresh the activity table."""
+        """Process the available input of ``stream``; the activity table is refreshed every
+        ``activity_every`` micro-batches and when the run ends."""
         run_available(stream, self._quarantine_batch, f"{self.root}/_progress_quarantine")
         run_available(
             current_value_updates(stream, self.students, self.catalog),
-            self.current.append,
+            self._current_batch,
             f"{self.root}/_progress_current",
             output_mode="update",
         )
-        self.activity.commit(course_activity(self.current.read()), time.time_ns() // 1000)
+        self.refresh_activity()
 
 
 def _readings_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -98,8 +115,8 @@ def _readings_stream(spark: SparkSession, data_dir: str, max_files: int | None =
 
 
 def run_readings_upsert(spark: SparkSession, stream: DataFrame, root: str, students: DataFrame,
-                        catalog: DataFrame) -> ReadingsUpsert:
-    job = ReadingsUpsert(spark, root, students, catalog)
+                        catalog: DataFrame, activity_every: int = ACTIVITY_EVERY) -> ReadingsUpsert:
+    job = ReadingsUpsert(spark, root, students, catalog, activity_every)
     job.run(stream)
     return job
 

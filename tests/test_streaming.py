@@ -78,3 +78,20 @@ def test_score_stream_confusion_with_later_scores(spark, odd_dir, tmp_path):
         write_part(chunks, landing, i)
     job = ss.run_score_confusion(spark, stream_files(spark, str(landing), "*.parquet", schema, 1), root)
     assert not compare(job.confusion.read(), run_sql(odd_dir, scores.CONFUSION_MATRIX_SQL), KEYS["confusion_matrix"])
+
+
+def test_course_activity_is_refreshed_as_batches_arrive(spark, odd_dir, tmp_path):
+    table = pq.read_table(f"{odd_dir}/readings.parquet")
+    landing = tmp_path / "landing"
+    chunks = land(table, landing, "reading_id", parts=3, redeliver=False)
+    for i in range(len(chunks)):
+        write_part(chunks, landing, i)
+    schema = spark.read.parquet(f"{odd_dir}/readings.parquet").schema
+    job = sr.run_readings_upsert(
+        spark, stream_files(spark, str(landing), "*.parquet", schema, 1), str(tmp_path / "job"),
+        read_table(spark, odd_dir, "students"), read_table(spark, odd_dir, "feature_catalog"), activity_every=1,
+    )
+    commits = spark.read.json(f"{tmp_path}/job/activity/_commits").count()
+    assert commits == len(chunks) + 1
+    assert not compare(job.activity.read(), run_sql(odd_dir, cohort.COURSE_WEEK_ACTIVITY_STREAM_SQL),
+                       KEYS["course_week_activity_stream"])
