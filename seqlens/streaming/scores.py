@@ -5,7 +5,7 @@ and sample keeps the current score (latest ``scored_at``, then the larger
 probability, valid rows only) in Spark's state store; in update mode each
 micro-batch appends only the changed keys to the current-score change log.
 Confusion counts of the test split are refreshed from the current scores
-when a run has processed the available input.  Re-delivered rows and replayed
+every few micro-batches and when a run has processed the available input.  Re-delivered rows and replayed
 batches change nothing; progress is checkpointed for restarts.
 """
 
@@ -38,20 +38,35 @@ def current_score_updates(stream: DataFrame) -> DataFrame:
     )
 
 
+# Micro-batches between refreshes of the confusion counts (each refresh reads the current scores).
+CONFUSION_EVERY = 10
+
+
 class ScoreConfusion:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, confusion_every: int = CONFUSION_EVERY):
         self.root = root.rstrip("/")
+        self.confusion_every = max(int(confusion_every), 1)
         self.current = LatestLog(spark, f"{self.root}/current", CURRENT_SCHEMA, SCORE_KEY, ["scored_at", "probability"])
         self.confusion = VersionedTable(spark, f"{self.root}/confusion", CONFUSION_SCHEMA)
 
-    def run(self, stream: DataFrame) -> None:
-        run_available(current_score_updates(stream), self.current.append, f"{self.root}/_progress", output_mode="update")
+    def _batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.current.append(batch, batch_id)
+        if (batch_id + 1) % self.confusion_every == 0:
+            self.refresh_confusion()
+
+    def refresh_confusion(self) -> None:
+        """Recompute the confusion counts (four rows per run) from the current test scores."""
         test = self.current.read().where(F.col("split") == "test")
         self.confusion.commit(ev.confusion_matrix(test, ("run_id",)), time.time_ns() // 1000)
 
+    def run(self, stream: DataFrame) -> None:
+        run_available(current_score_updates(stream), self._batch, f"{self.root}/_progress", output_mode="update")
+        self.refresh_confusion()
+
 
-def run_score_confusion(spark: SparkSession, stream: DataFrame, root: str) -> ScoreConfusion:
-    job = ScoreConfusion(spark, root)
+def run_score_confusion(spark: SparkSession, stream: DataFrame, root: str,
+                        confusion_every: int = CONFUSION_EVERY) -> ScoreConfusion:
+    job = ScoreConfusion(spark, root, confusion_every)
     job.run(stream)
     return job
 
