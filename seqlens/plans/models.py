@@ -223,6 +223,19 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return xp.top_features(feature_importance(spark, data_dir))
 
 
+def evaluation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One report row per run: test-score metrics, real AUC, counts and the run's top features.
+
+    Metrics come from the run's current test scores; the top three features
+    from attributions of the same run's saved model (null for a run without a
+    valid model).  Written as a table under a fresh job folder and read back.
+    """
+    out = work_dir(spark, "evaluation_summary")
+    summary = ev.evaluation_summary(spl.test_scores(spark, data_dir), top_features(spark, data_dir), RUN)
+    summary.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def attributions_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which metrics drive each run's risk scores in each course, over the explained test samples."""
     courses = merge_students(read_table(spark, data_dir, "students")).select("student_key", "course_code")

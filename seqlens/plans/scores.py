@@ -68,16 +68,6 @@ def score_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.score_density(test_scores(spark, data_dir), RUN)
 
 
-def evaluation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report row per run, written as a table under a fresh job folder and read back.
-
-    Score-log runs carry no attributions, so top features stay null.
-    """
-    out = work_dir(spark, "evaluation_summary")
-    ev.evaluation_summary(test_scores(spark, data_dir), None, RUN).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
-
-
 def loss_and_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.loss_and_accuracy(test_scores(spark, data_dir), RUN, batch_size=32)
 
@@ -253,8 +243,9 @@ b AS (
 SELECT run_id, sum(n)::BIGINT AS n, count(*)::INT AS n_batches, avg(bl) AS loss, sum(c)::DOUBLE / sum(n) AS accuracy
 FROM b GROUP BY run_id"""
 
+# The report row without its top features (those come from attributions, which SQL cannot state).
 EVALUATION_SUMMARY_SQL = f"""WITH {RUN_SCORES_CTE}, {COUNTS_CTE}, {AUC_CTE}
-SELECT m.run_id, m.n AS n_samples, accuracy, precision, recall, f1, a.auc, tp, fp, fn, tn, NULL::VARCHAR AS top_features
+SELECT m.run_id, m.n AS n_samples, accuracy, precision, recall, f1, a.auc, tp, fp, fn, tn
 FROM metrics m LEFT JOIN aucs a USING (run_id)"""
 
 STUDENTS_CURRENT_CTE = r"""

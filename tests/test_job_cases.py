@@ -137,3 +137,16 @@ def test_importance_by_course_matches_brute_force(spark):
         assert got[k].n_samples == len({m[0] for m in members})
         assert got[k].mean_abs_phi == pytest.approx(sum(m[1] for m in members) / len(members))
         assert got[k].display_name == ("Alpha" if k[2] == 0 else "Beta")
+
+
+def test_evaluation_summary_matches_sql_and_carries_top_features(spark, odd_dir):
+    from oracle import compare, run_sql
+
+    from seqlens.plans import scores
+
+    got = models.evaluation_summary(spark, odd_dir)
+    assert not compare(got.drop("top_features"), run_sql(odd_dir, scores.EVALUATION_SUMMARY_SQL), ["run_id"])
+    top = {r.run_id: r.top_features for r in models.top_features(spark, odd_dir).collect()}
+    for r in got.collect():
+        assert r.top_features == top.get(r.run_id)
+        assert r.top_features is None or len(r.top_features.split(", ")) == 3
