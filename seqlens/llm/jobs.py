@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqlens.llm import bpe, contamination, near_duplicates, repeats, toxicity
+from seqlens.llm import (
+    bpe,
+    chunks,
+    contamination,
+    languages,
+    licenses,
+    near_duplicates,
+    neighbours,
+    quality,
+    repeats,
+    toxicity,
+)
+from seqlens.operators.ranking import pin
 from seqlens.sources.tables import read_table
 
 
@@ -62,3 +74,41 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("text", 256).alias("kept_sha256"),
     )
+
+
+def remove_repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut content-defined chunks of the documents that occur earlier in the collection."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = chunks.remove_repeated_chunks(docs)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), "spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in the documents, by SPDX identifier."""
+    return licenses.find_licenses(read_table(spark, data_dir, "documents"), licenses.notice_catalog(spark))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, by profiles of the documents outside the held-out fold."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = fold("doc_id", 5) == 0
+    prototypes = languages.fit(docs.where(~held_out))
+    return languages.identify(docs.select("doc_id", "text"), prototypes).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, by a model fitted on labelled documents outside the held-out fold."""
+    measured = pin(quality.measure(read_table(spark, data_dir, "documents")))
+    labels = read_table(spark, data_dir, "labels").where(fold("doc_id", 5) != 0)
+    scored = quality.score(measured, quality.fit(measured, labels)).withColumnRenamed("id", "doc_id")
+    return scored.select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors for every twentieth embedding."""
+    return neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("id") % 20 == 0)

@@ -27,9 +27,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from seqlens.llm.batches import map_rows, without
+from seqlens.llm.batches import map_rows
+from seqlens.llm.spans import cut_ranges, text_bytes
 from seqlens.llm.words import MULTIPLIER, mix
 from seqlens.operators.ranking import pin
 
@@ -84,11 +84,6 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     return short[anchor[first]].view(np.int64), content.view(np.int64), first, count, anchor[first] - first
 
 
-def text_bytes(value: pa.Scalar) -> bytes:
-    text = value.as_py()
-    return text.encode("utf-8", "surrogatepass") if text else b""
-
-
 def file_stretches(part: pa.RecordBatch) -> pa.RecordBatch:
     """The stretches of some documents: ``key``, ``content``, ``id``, ``first``, ``windows``, ``anchor``.
 
@@ -218,26 +213,6 @@ def fetch(part: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names=["key", "id", "first", "anchor", "bytes"])
 
 
-def covered(windows: list[dict]) -> list[tuple[int, int]]:
-    """Maximal byte ranges covered by repeated windows."""
-    spans: list[tuple[int, int]] = []
-    for first, last in sorted((w["first"], w["first"] + w["windows"] + WINDOW - 1) for w in windows):
-        if spans and first <= spans[-1][1]:
-            spans[-1] = (spans[-1][0], max(last, spans[-1][1]))
-        else:
-            spans.append((first, last))
-    return spans
-
-
-def whole_characters(data: bytes, first: int, last: int) -> tuple[int, int]:
-    """The largest part of a byte range that cuts no UTF-8 character."""
-    while first < last and data[first] & 0xC0 == 0x80:
-        first += 1
-    while first < last < len(data) and data[last] & 0xC0 == 0x80:
-        last -= 1
-    return first, last
-
-
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """Runs of repeated windows (``id``, ``first``, ``windows``) in rows of ``id`` and ``text``."""
     filed = map_rows(
@@ -258,43 +233,11 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", keep_characters: bool = True) -> DataFrame:
-    """Cut repeated passages out of the documents.
-
-    Returns the columns of ``docs`` with what is left of ``text``, and
-    ``n_bytes`` (size before) and ``spans`` (array of ``start``, ``end`` in
-    bytes, of what was cut); columns already named so are replaced.  With
-    ``keep_characters`` a span shrinks to whole characters; without, ``text``
-    becomes binary.  Null texts count as empty, texts under 100 bytes stay as
-    they are, and so do documents with a null id.  Other ids must be unique.
+    """Cut repeated passages out of the documents; see ``spans.cut_ranges`` for what is returned.
+
+    Null texts count as empty, texts under 100 bytes stay as they are, and so
+    do documents with a null id.  Other ids must be unique.
     """
     texts = docs.select(docs[doc_id].cast("long").alias("id"), docs[text].alias("text")).where("id is not null")
-    windows = repeated_windows(texts).groupBy("id").agg(F.collect_list(F.struct("first", "windows")).alias("_windows"))
-    rows = without(docs, ["n_bytes", "spans", "_windows"])
-    rows = rows.join(windows, rows[doc_id].cast("long") == windows["id"], "left").drop(windows["id"])
-    kind = T.BinaryType() if not keep_characters else T.StringType()
-    span = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
-    fields = [T.StructField(f.name, kind) if f.name == text else f for f in rows.schema.fields[:-1]]
-    schema = T.StructType([*fields, T.StructField("n_bytes", T.LongType()), T.StructField("spans", span)])
-    place = rows.columns.index(text)
-
-    def start():
-        def compute(part: pa.RecordBatch):
-            sizes, spans, kept = [], [], []
-            for value, found in zip(part.column(place), part.column(part.num_columns - 1).to_pylist(), strict=True):
-                data = text_bytes(value)
-                cut = covered(found or [])
-                if keep_characters:
-                    cut = [s for s in (whole_characters(data, *s) for s in cut) if s[0] < s[1]]
-                edges = [0, *(e for s in cut for e in s), len(data)]
-                sizes.append(len(data))
-                spans.append([{"start": a, "end": b} for a, b in cut])
-                kept.append(b"".join([data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)]))
-            left = pa.array(kept, pa.binary())
-            columns = part.columns[:-1]
-            columns[place] = left.cast(pa.string()) if keep_characters else left
-            cuts = pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(sizes, pa.int64()), cuts], names=schema.names)
-
-        return compute
-
-    return map_rows(rows, schema, start)
+    last = F.col("first") + F.col("windows") + WINDOW - 1
+    return cut_ranges(docs, repeated_windows(texts).select("id", "first", last.alias("last")), doc_id, text, keep_characters)
