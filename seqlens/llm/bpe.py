@@ -47,16 +47,20 @@ def byte_letters() -> list[str]:
 
 
 class Transitions:
-    """The growing table of arcs: ``allowed[state of last token, class of next token]``."""
+    """The growing table of arcs: a bit for each state of the last token and class of the next one."""
 
     def __init__(self, n_tokens: int):
         self.state = np.zeros(n_tokens, np.int32)
         self.label = np.zeros(n_tokens, np.int32)
-        self.allowed = np.ones((256, 256), np.bool_)
+        self.bits = np.full((256, 32), 255, np.uint8)
         self.state_users, self.label_users = [0], [0]
 
+    def column(self, label: int) -> np.ndarray:
+        """1 for each state that lets the class through."""
+        return self.bits[:, label >> 3] >> (7 - (label & 7)) & 1
+
     def may_follow(self, a: int, b: int) -> bool:
-        return bool(self.allowed[self.state[a], self.label[b]])
+        return bool(self.bits[self.state[a], self.label[b] >> 3] & 128 >> (self.label[b] & 7))
 
     def add_base(self, token: int) -> None:
         self.state_users[0] += 1
@@ -64,24 +68,25 @@ class Transitions:
 
     def cut(self, a: int, b: int) -> None:
         """Remove the arc from ``a`` over ``b``, splitting off whatever they share with other tokens."""
-        s, c = self.state[a], self.label[b]
+        s, c = int(self.state[a]), int(self.label[b])
         if self.state_users[s] > 1:
             self.state_users[s] -= 1
             self.state_users.append(1)
             new = len(self.state_users) - 1
-            if new == self.allowed.shape[0]:
-                self.allowed = np.vstack([self.allowed, np.ones_like(self.allowed)])
-            self.allowed[new] = self.allowed[s]
+            if new == len(self.bits):
+                self.bits = np.vstack([self.bits, np.full_like(self.bits, 255)])
+            self.bits[new] = self.bits[s]
             self.state[a] = s = new
         if self.label_users[c] > 1:
             self.label_users[c] -= 1
             self.label_users.append(1)
             new = len(self.label_users) - 1
-            if new == self.allowed.shape[1]:
-                self.allowed = np.hstack([self.allowed, np.ones_like(self.allowed)])
-            self.allowed[:, new] = self.allowed[:, c]
+            if new == 8 * self.bits.shape[1]:
+                self.bits = np.hstack([self.bits, np.full_like(self.bits, 255)])
+            # A new class is let through by every state until here.
+            self.bits[:, new >> 3] ^= (1 - self.column(c)) << (7 - (new & 7))
             self.label[b] = c = new
-        self.allowed[s, c] = False
+        self.bits[s, c >> 3] &= 255 - (128 >> (c & 7))
 
     def merge(self, u: int, v: int, w: int) -> bool:
         """Add the gadget of ``u v -> w``; False if ``u v`` can no longer occur, so ``w`` never does."""
@@ -105,7 +110,6 @@ class Automaton:
     """
 
     arcs: dict[str, tuple[int, int, int, bytes]]
-    labels: list[str]
     start: bytes
     specials: dict[str, int]
     suffix: str
@@ -142,10 +146,24 @@ class Automaton:
         return out[::-1]
 
 
+def read_tokenizer(path: str) -> dict:
+    with open(path, encoding="utf-8") as f:
+        return json.load(f)
+
+
+def arc_labels(tokenizer_path: str) -> list[str]:
+    """The text of each token by id."""
+    spec = read_tokenizer(tokenizer_path)
+    ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+    labels = [""] * (max(ids.values()) + 1)
+    for text, i in ids.items():
+        labels[i] = text
+    return labels
+
+
 def compile_automaton(tokenizer_path: str) -> Automaton:
     """Build the automaton of a tokenizer file (JSON) with byte letters and a word-end suffix."""
-    with open(tokenizer_path, encoding="utf-8") as f:
-        spec = json.load(f)
+    spec = read_tokenizer(tokenizer_path)
     model = spec["model"]
     vocab: dict[str, int] = model["vocab"]
     suffix = model.get("end_of_word_suffix") or ""
@@ -163,17 +181,13 @@ def compile_automaton(tokenizer_path: str) -> Automaton:
         if u in reachable and v in reachable and table.merge(vocab[u], vocab[v], vocab[w]):
             reachable[w] = vocab[w]
     specials = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-    labels = [""] * (max([n - 1, *specials.values()]) + 1)
-    for t, i in [*vocab.items(), *specials.items()]:
-        labels[i] = t
-    used = len(table.label_users)
-    rows = [np.packbits(r[:used]).tobytes() for r in table.allowed[: len(table.state_users)]]
+    width = (len(table.label_users) + 7) // 8
+    rows = [r[:width].tobytes() for r in table.bits[: len(table.state_users)]]
     arcs = {
         t: (i, int(table.label[i]) >> 3, 128 >> (int(table.label[i]) & 7), rows[table.state[i]])
         for t, i in reachable.items()
     }
-    start = np.packbits(np.ones(used, np.bool_)).tobytes()
-    return Automaton(arcs, labels, start, specials, suffix, max(map(len, reachable)))
+    return Automaton(arcs, b"\xff" * width, specials, suffix, max(map(len, reachable)))
 
 
 class TextEncoder:
@@ -261,7 +275,7 @@ def decode(docs: DataFrame, tokenizer_path: str, ids: str = "token_ids", decoded
     Null or empty id lists give an empty text.  A column already named like
     ``decoded`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(compile_automaton(tokenizer_path).labels)
+    shared = docs.sparkSession.sparkContext.broadcast(arc_labels(tokenizer_path))
 
     def start():
         labels = pa.array(shared.value, pa.string())
