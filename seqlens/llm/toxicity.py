@@ -79,6 +79,7 @@ def fit_slots(found: list[np.ndarray], toxic: np.ndarray, settings: ToxicitySett
     apart = np.abs(bad / n[1] - mild / n[0]) / np.sqrt(rate * (1 - rate) * (1 / n[0] + 1 / n[1]) + 1e-12)
     apart[total < settings.least_texts] = 0
     apart[terms] = 0
+    apart[[slot(t.encode()[:STEM] + b"*") for g in settings.identity_terms for t in g]] = 0  # would give the group away
     top = np.argsort(-apart, kind="stable")[: settings.max_words]
     chosen = [*terms, *top[apart[top] > 0].tolist()]
     at = np.full(SLOTS, -1)
