@@ -58,6 +58,9 @@ def hidden_size(model: dict[str, np.ndarray]) -> int:
     return int(model["batch_norm.weight"].shape[0])
 
 
+SCORED_ROWS = 1_000
+
+
 def lstm_last_state(model: dict[str, np.ndarray], x: np.ndarray, lengths: np.ndarray | None = None) -> np.ndarray:
     """Hidden state after the last step, or after step ``lengths[i]`` of each row."""
     w_ih, w_hh = model["lstm.weight_ih_l0"], model["lstm.weight_hh_l0"]
@@ -66,9 +69,8 @@ def lstm_last_state(model: dict[str, np.ndarray], x: np.ndarray, lengths: np.nda
     hs = w_hh.shape[1]
     h = np.zeros((n, hs))
     c = np.zeros((n, hs))
-    x_proj = x @ w_ih.T + b
     for t in range(steps):
-        z = x_proj[:, t, :] + h @ w_hh.T
+        z = x[:, t, :] @ w_ih.T + b + h @ w_hh.T
         i = sigmoid(z[:, :hs])
         f = sigmoid(z[:, hs:2 * hs])
         g = np.tanh(z[:, 2 * hs:3 * hs])
@@ -93,7 +95,12 @@ def head_probability(model: dict[str, np.ndarray], h: np.ndarray) -> np.ndarray:
 
 
 def predict_proba(model: dict[str, np.ndarray], x: np.ndarray, lengths: np.ndarray | None = None) -> np.ndarray:
-    return head_probability(model, lstm_last_state(model, x, lengths))
+    """Probability of label 1 per row, computed for ``SCORED_ROWS`` rows at a time to bound memory."""
+    out = np.empty(len(x))
+    for k in range(0, len(x), SCORED_ROWS):
+        part = slice(k, k + SCORED_ROWS)
+        out[part] = head_probability(model, lstm_last_state(model, x[part], None if lengths is None else lengths[part]))
+    return out
 
 
 def init_model(n_features: int, hidden: int, rng: np.random.Generator) -> dict[str, np.ndarray]:
@@ -139,9 +146,8 @@ def train_step(model: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray):
     h = np.zeros((n, hs))
     c = np.zeros((n, hs))
     cache = []
-    x_proj = x @ w_ih.T + b
     for t in range(steps):
-        z = x_proj[:, t, :] + h @ w_hh.T
+        z = x[:, t, :] @ w_ih.T + b + h @ w_hh.T
         i = sigmoid(z[:, :hs])
         f = sigmoid(z[:, hs:2 * hs])
         g = np.tanh(z[:, 2 * hs:3 * hs])

@@ -72,7 +72,7 @@ def evaluate_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "evaluate")
     scored = test_model_scores(spark, data_dir)
     scored.write.mode("errorifexists").partitionBy("run_id").parquet(f"{out}/scores")
-    scores = spark.read.parquet(f"{out}/scores")
+    scores = spark.read.schema(scored.schema).parquet(f"{out}/scores")  # run ids stay text, as in 0012
     counts = ev.with_ratios(ev.confusion_counts(scores, RUN))
     auc = ev.roc_auc(scores, RUN).select("run_id", "auc")
     runs = checkpoints(spark, data_dir).select("run_id").distinct()

@@ -1,21 +1,16 @@
 """Writing samples as one headerless CSV file per sample.
 
-Files go to ``{target}/{version}/{label}/{split}/{stem}.csv``, written by the
-executors themselves through ``pyarrow.fs`` (local, HDFS or object-store
-URIs).  Each run writes a fresh version folder and then points
-``{target}/CURRENT`` at it, so a new run replaces the visible output without
-deleting earlier files.
+Files go to ``{target}/{label}/{split}/{stem}.csv``, written by the executors
+themselves through ``pyarrow.fs`` (local, HDFS or object-store URIs).  A file
+of the same name is replaced; files of other names are never removed, so give
+a run that must stand alone a new folder.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CURRENT_POINTER = "CURRENT"
-
 
 def matrix_body(values: Column) -> Column:
     """One line per feature in index order, values comma-separated in step order, final newline.
@@ -51,14 +46,13 @@ def _write_partition(root: str):
 
 
 def write_matrix_files(samples: DataFrame, target: str) -> DataFrame:
-    """Write every sample as a CSV file under a new version of ``target``; list the written files.
+    """Write every sample as a CSV file under ``target``; list the written files.
 
-    Returns ``path`` (relative to the version folder) and ``body`` read back
-    from the files themselves.
+    Returns ``path`` (relative to ``target``) and ``body``, read back from the
+    files of this run.
     """
     spark: SparkSession = samples.sparkSession
-    version = f"v-{uuid.uuid4().hex}"
-    root = f"{target.rstrip('/')}/{version}"
+    root = target.rstrip("/")
     stem = F.element_at(F.split(F.col("sample_id"), "/"), -1)
     rel_dir = F.concat_ws("/", F.col("label").cast("string"), F.col("split"))
     files = samples.select(
@@ -67,21 +61,7 @@ def write_matrix_files(samples: DataFrame, target: str) -> DataFrame:
         matrix_body(F.col("values")).alias("body"),
     )
     files.foreachPartition(_write_partition(root))
-    fs, base = _fs_and_path(target.rstrip("/"))
-    with fs.open_output_stream(f"{base}/{CURRENT_POINTER}") as out:
-        out.write(version.encode("utf-8"))
-    return read_matrix_files(spark, target)
-
-
-def current_version(target: str) -> str:
-    fs, base = _fs_and_path(target.rstrip("/"))
-    with fs.open_input_stream(f"{base}/{CURRENT_POINTER}") as inp:
-        return inp.read().decode("utf-8").strip()
-
-
-def read_matrix_files(spark: SparkSession, target: str) -> DataFrame:
-    """The current version's files as ``(path, body)`` with paths relative to the version folder."""
-    root = f"{target.rstrip('/')}/{current_version(target)}"
     texts = spark.read.text(f"{root}/*/*/*.csv", wholetext=True)
-    rel = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+/[^/]+\.csv)$", 1)
-    return texts.select(rel.alias("path"), F.col("value").alias("body"))
+    path = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+/[^/]+\.csv)$", 1)
+    read = texts.select(path.alias("path"), F.col("value").alias("body"))
+    return read.join(files.select(F.col("rel_path").alias("path")), "path", "left_semi")

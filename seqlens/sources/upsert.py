@@ -19,25 +19,22 @@ from seqlens.streaming.tables import VersionedTable
 
 
 def upsert_latest(spark: SparkSession, root: str, updates: DataFrame, key: Sequence[str], order: Sequence[str],
-                  replace: Sequence[str] = ()) -> DataFrame:
+                  counts: Sequence[str] = ()) -> DataFrame:
     """Merge ``updates`` into the table at ``root``; return the committed version.
 
     Per key, the row with the greatest ``order`` columns (then the other
     columns) wins over the stored rows and the updates together.  Columns in
-    ``replace`` are counts over a whole input: an updated key takes the
-    update's value.  The merge is one aggregate by key.
+    ``counts`` hold how many raw rows of a key one delivery brought; the
+    largest is kept, so delivering any part again changes nothing.  The merge
+    is one aggregate by key.
     """
     table = VersionedTable(spark, root, updates.schema)
     cols = updates.columns
-    rest = [c for c in cols if c not in key and c not in order and c not in replace]
-    both = (
-        table.read().select(*cols).withColumn("_new", F.lit(0))
-        .unionByName(updates.withColumn("_new", F.lit(1)))
-    )
+    rest = [c for c in cols if c not in key and c not in order and c not in counts]
     merged = (
-        both.groupBy(*key)
-        .agg(F.max(F.struct(*order, *rest)).alias("_cur"), *[F.max_by(c, "_new").alias(c) for c in replace])
-        .select(*[F.col(c) if c in key or c in replace else F.col(f"_cur.{c}").alias(c) for c in cols])
+        table.read().select(*cols).unionByName(updates).groupBy(*key)
+        .agg(F.max(F.struct(*order, *rest)).alias("_cur"), *[F.max(c).alias(c) for c in counts])
+        .select(*[F.col(c) if c in key or c in counts else F.col(f"_cur.{c}").alias(c) for c in cols])
     )
     table.commit(merged, time.time_ns() // 1000)
     return table.read()

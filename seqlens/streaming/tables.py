@@ -100,11 +100,13 @@ class LatestLog:
 
 
 def stream_files(spark: SparkSession, folder: str, file_glob: str, schema, max_files: int | None = None) -> DataFrame:
-    """A file stream over the Parquet files in ``folder`` whose names match ``file_glob``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """A file stream over what ``file_glob`` matches in ``folder``: Parquet files, or tables of several files."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if "*" not in file_glob:  # a stream takes a single file only by pattern
+        file_glob = f"{file_glob[:-1]}[{file_glob[-1]}]"
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:

@@ -108,17 +108,46 @@ def test_upserts_are_unchanged_by_a_rerun(spark, odd_dir, tmp_path):
     assert students_again == students_once
 
 
-def test_score_upsert_ignores_redelivered_rows(spark, odd_dir, tmp_path):
-    from seqlens.plans import scores
+def test_score_upsert_ignores_any_part_delivered_again(spark, odd_dir, tmp_path):
+    from seqlens.sources.score_log import current_scores
     from seqlens.sources.upsert import upsert_latest
 
+    log = spark.read.parquet(f"{odd_dir}/score_log.parquet")
+    merge = (["run_id", "sample_key"], ["scored_at", "probability"], ["n_rows"])
     target = str(tmp_path / "scores")
-    base = scores.run_scores(spark, odd_dir)
-    upsert_latest(spark, target, base, ["run_id", "sample_key"], ["scored_at", "probability"], ["n_rows"])
-    redelivered = base.unionByName(base.limit(50))
-    merged = upsert_latest(spark, target, redelivered.dropDuplicates(["run_id", "sample_key"]),
-                           ["run_id", "sample_key"], ["scored_at", "probability"], ["n_rows"])
-    assert _rows(merged) == _rows(base)
+    before = _rows(upsert_latest(spark, target, current_scores(log), *merge))
+    part = log.where(F.crc32(F.concat("sample_key", F.col("scored_at").cast("string"))) % 3 == 0)
+    assert part.count() > 0
+    assert _rows(upsert_latest(spark, target, current_scores(part), *merge)) == before
+
+
+def test_streams_read_a_table_of_several_files(spark, small_dir, tmp_path):
+    """The same rows whether a table is one file or a folder of files."""
+    from seqlens.streaming import readings, scores
+
+    for table in ("readings", "score_log", "students", "feature_catalog"):
+        rows = spark.read.parquet(f"{small_dir}/{table}.parquet")
+        rows.repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    for job in (readings.late_readings_watermark, scores.score_stream_confusion):
+        whole = _rows(job(spark, small_dir))
+        assert whole and _rows(job(spark, str(tmp_path))) == whole
+
+
+def test_evaluation_keeps_run_ids_as_text(spark, small_dir, tmp_path):
+    """Runs 0012 and 12 stay apart, and each counts every test sample once."""
+    from seqlens.plans import models
+
+    saved = spark.read.parquet(f"{small_dir}/checkpoints.parquet")
+    one = saved.where(F.col("run_id") == saved.first()["run_id"])
+    both = one.withColumn("run_id", F.lit("0012")).unionByName(one.withColumn("run_id", F.lit("12")))
+    both.write.parquet(str(tmp_path / "checkpoints.parquet"))
+    listing = spark.read.parquet(f"{small_dir}/sample_files.parquet")
+    listing.write.parquet(str(tmp_path / "sample_files.parquet"))
+    report = {r["run_id"]: r for r in models.evaluate_model_job(spark, str(tmp_path)).collect()}
+    n_test = models.test_model_scores(spark, str(tmp_path)).select("sample_id").distinct().count()
+    assert set(report) == {"0012", "12"}
+    assert {r["n_samples"] for r in report.values()} == {n_test}
+    assert report["0012"]["auc"] == pytest.approx(report["12"]["auc"])
 
 
 def test_importance_by_course_matches_brute_force(spark):

@@ -162,7 +162,7 @@ def test_sharded_fit_averages_states(spark):
     rows = [(f"x{i:03d}", i % 2, [[0.7 if i % 2 else 0.3] * 8 for _ in range(8)]) for i in range(40)]
     schema = "sample_id string, label int, values array<array<double>>"
     df = spark.createDataFrame(rows, schema)
-    settings = fit.FitSettings(hidden_size=4, max_epochs=2, batch_size=8, lr=1e-2, max_shard_rows=15)
+    settings = fit.FitSettings(hidden_size=4, max_epochs=2, batch_size=8, lr=1e-2, shards=3)
     result = fit.fit_classifier(spark, df, df, settings)
     assert result.epochs_run == 2
     assert all(np.all(np.isfinite(v)) for v in result.model.values())
@@ -243,3 +243,17 @@ def test_scoring_queries_match_the_formula_on_saved_models(spark, small_dir, dat
     for r in short:
         expected = _score_by_formula(tensors[r.run_id], ing[r.sample_id], r.seq_len)
         assert r.probability == pytest.approx(expected, abs=1e-9)
+
+
+def test_four_shards_learn_what_one_does(spark):
+    rows = [(f"x{i:03d}", i % 2, [[0.7 if i % 2 else 0.3] * 8 for _ in range(8)]) for i in range(64)]
+    df = spark.createDataFrame(rows, "sample_id string, label int, values array<array<double>>")
+    settings = fit.FitSettings(hidden_size=8, max_epochs=8, batch_size=4, lr=2e-2, shards=4)
+    assert fit.fit_classifier(spark, df, df, settings).history[-1]["val_acc"] >= 0.85
+
+
+def test_scoring_in_parts_gives_the_same_probabilities():
+    model = lstm.init_model(8, 4, np.random.default_rng(0))
+    x = np.random.default_rng(1).uniform(size=(2500, 8, 8))
+    whole = lstm.head_probability(model, lstm.lstm_last_state(model, x))
+    assert np.allclose(lstm.predict_proba(model, x), whole)
