@@ -85,6 +85,21 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_linked_texts_meet_among_many_with_a_common_passage(spark):
+    rng = random.Random(11)
+
+    def draw(n):
+        return [rng.randint(-(2**63), 2**63 - 1) for _ in range(n)]
+
+    passage, body = draw(60), draw(38)
+    sets = [(i, passage + draw(40)) for i in range(40)] + [(50, passage + body + draw(2)), (51, passage + body + draw(2))]
+    members = spark.createDataFrame([(7, i, i) for i, _ in sets], "bucket long, id long, part long")
+    rows = spark.createDataFrame([(i, sorted(s)) for i, s in sets], "id long, shingles array<long>")
+    found = near_duplicates.remaining_candidates(members, rows, 75)
+    assert [(r.a, r.b) for r in found.collect()] == [(50, 51)]
+    assert near_duplicates.remaining_candidates(members.limit(0), rows, 75).count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 60)] + [(5, 5), (90, 80), (80, 90)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(links).collect()}
