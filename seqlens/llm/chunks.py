@@ -1,9 +1,10 @@
 """Repeated chunks: texts are cut where their own content says so, and each chunk is kept once.
 
-A gear hash rolls over the last 32 bytes; a chunk ends where its top bits are
-zero.  The cut points depend on nearby bytes alone, so text that was inserted
-or removed elsewhere does not shift them, and a copied passage falls into the
-same chunks but for its first and last one.
+A gear hash rolls over the last 32 bytes; a chunk ends where it is least among
+the places around.  The cut points depend on nearby bytes alone, so text that was
+inserted or removed elsewhere does not shift them, and a copied passage falls into
+the same chunks but for its first and last one.  No other cut lies near a least
+place, so chunks have a minimum length and every one of them is looked up.
 """
 
 from __future__ import annotations
@@ -16,26 +17,25 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from seqlens.llm.batches import map_rows
-from seqlens.llm.repeats import BLOCK_ROWS, whole_groups
+from seqlens.llm.repeats import BLOCK_ROWS, running_least, whole_groups
 from seqlens.llm.spans import cut_ranges, text_bytes
 from seqlens.llm.words import mix
 
 GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, dtype=np.uint64).astype(np.uint32)
-CUT_BITS = 6  # a cut every 64 bytes on average
-APART = 16  # bytes without another candidate before a cut
-LEAST = 48  # shorter chunks may be common phrases, and are always kept
+LEAST = 40  # bytes of a chunk, unless the whole text is shorter; twice as many on average
 
 
 def chunk_ends(data: np.ndarray) -> np.ndarray:
     """Where the chunks of a text end."""
-    if not len(data):
-        return np.zeros(0, np.int64)
+    if len(data) < 2 * LEAST:
+        return np.full(min(1, len(data)), len(data))
     rolled = GEAR[data]
     for width in (1, 2, 4, 8, 16):  # the hash of 2 * width bytes from two of width bytes
         rolled[width:] = rolled[width:] + (rolled[:-width] << np.uint32(width))
-    cuts = np.flatnonzero(rolled >> np.uint32(32 - CUT_BITS) == 0) + 1
-    cuts = cuts[np.diff(cuts, prepend=-APART) >= APART]
-    return cuts if len(cuts) and cuts[-1] == len(data) else np.append(cuts, len(data))
+    place = np.arange(len(data), dtype=np.uint64)
+    least = running_least(rolled.astype(np.uint64) << np.uint64(32) | place, 2 * LEAST - 1)[:-1]
+    cuts = np.flatnonzero(least & np.uint64((1 << 32) - 1) == place[LEAST - 1 : LEAST - 1 + len(least)]) + LEAST
+    return np.append(cuts, len(data))
 
 
 def file_chunks(part: pa.RecordBatch) -> pa.RecordBatch:
@@ -49,11 +49,10 @@ def file_chunks(part: pa.RecordBatch) -> pa.RecordBatch:
         data = text_bytes(value)
         ends = chunk_ends(np.frombuffer(data, np.uint8)).tolist()
         for a, b in zip([0, *ends], ends, strict=False):
-            if b - a >= LEAST:
-                digests.append(xxhash.xxh3_128_digest(data[a:b]))
-                ids.append(doc)
-                firsts.append(a)
-                lasts.append(b)
+            digests.append(xxhash.xxh3_128_digest(data[a:b]))
+            ids.append(doc)
+            firsts.append(a)
+            lasts.append(b)
     digest = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
     doc, first = np.array(ids, np.int64), np.array(firsts, np.int64)
     order = np.lexsort((first, doc, digest[:, 1], digest[:, 0]))

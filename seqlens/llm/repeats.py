@@ -53,6 +53,15 @@ def piece_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mix(short), h
 
 
+def running_least(values: np.ndarray, span: int) -> np.ndarray:
+    """The least of every ``span`` neighbours."""
+    width = 1
+    while 2 * width <= span:
+        values = np.minimum(values[:-width], values[width:])
+        width *= 2
+    return np.minimum(values[: len(values) - span + width], values[span - width :])
+
+
 def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor: anchor hash, content hash, first window, number of windows, place of the anchor.
 
@@ -63,12 +72,7 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         return none, none, none, none, none
     short, long = piece_hashes(data)
     place = np.arange(len(data), dtype=np.uint64)
-    least = (short >> np.uint64(24) << np.uint64(24) | place)[: len(short)]
-    width = 1
-    while 2 * width <= SPAN:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    least = np.minimum(least[: len(least) - SPAN + width], least[SPAN - width :])
+    least = running_least((short >> np.uint64(24) << np.uint64(24) | place)[: len(short)], SPAN)
     anchor = (least & np.uint64((1 << 24) - 1)).astype(np.int64)[: len(data) - WINDOW + 1]
     starts = np.append(0, ends[:-1])
     for a, b in zip(starts.tolist(), ends.tolist(), strict=True):

@@ -112,10 +112,18 @@ def test_chunks_resist_insertions(spark):
     rows = [(1, body), (2, "inserted " + body), (3, None), (4, ""), (5, "a" * 5000), (6, "something else " + str(rng.random()))]
     left = {r.doc_id: r for r in chunks.remove_repeated_chunks(spark.createDataFrame(rows, DOC)).collect()}
     assert left[1].text == body and left[6].text == rows[-1][1]
-    assert len(left[2].text) < 0.35 * len(body)
+    assert len(left[2].text) < 0.1 * len(body)
     assert left[3].text == left[4].text == "" and left[5].n_bytes == 5000
 
 
+def test_copied_texts_leave_no_chunk(spark):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcd efgh", k=size)) for size in (1, 20, 47, 79, 80, 81, 150, 4000)]
+    df = spark.createDataFrame(list(enumerate(texts + texts)), DOC).repartition(3)
+    left = {r.doc_id: r.text for r in chunks.remove_repeated_chunks(df).collect()}
+    assert [left[k] for k in range(16)] == texts + [""] * 8
+
+
 def test_edited_benchmark_copies_are_found(spark):
     rng = random.Random(2)
     words = [f"term{k}" for k in range(3000)]
