@@ -17,8 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from seqlens.llm.batches import map_rows
-from seqlens.llm.repeats import BLOCK_ROWS, running_least, whole_groups
-from seqlens.llm.spans import cut_ranges, text_bytes
+from seqlens.llm.repeats import BLOCK_ROWS, begins_later, running_least, whole_groups
+from seqlens.llm.spans import cut_ranges, text_bytes, text_version
 from seqlens.llm.words import mix
 
 GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, dtype=np.uint64).astype(np.uint32)
@@ -39,49 +39,56 @@ def chunk_ends(data: np.ndarray) -> np.ndarray:
 
 
 def file_chunks(part: pa.RecordBatch) -> pa.RecordBatch:
-    """``high``, ``low`` (digest), ``id``, ``first``, ``last`` of the chunks of some documents.
+    """``high``, ``low`` (digest), ``id``, ``version``, ``first``, ``last`` of the chunks of some documents.
 
-    A chunk already met in an earlier row here is a repeat: its ``low`` is null
+    A chunk already met at an earlier place here is a repeat: its ``low`` is null
     and its ``high`` spreads it.
     """
-    digests, ids, firsts, lasts = [], [], [], []
-    for doc, value in zip(part.column(0).to_pylist(), part.column(1), strict=True):
+    digests, ids, versions, firsts, lasts = [], [], [], [], []
+    for doc, version, value in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2), strict=True):
         data = text_bytes(value)
         ends = chunk_ends(np.frombuffer(data, np.uint8)).tolist()
         for a, b in zip([0, *ends], ends, strict=False):
             digests.append(xxhash.xxh3_128_digest(data[a:b]))
             ids.append(doc)
+            versions.append(version)
             firsts.append(a)
             lasts.append(b)
     digest = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
     doc, first = np.array(ids, np.int64), np.array(firsts, np.int64)
     order = np.lexsort((first, doc, digest[:, 1], digest[:, 0]))
-    again = np.zeros(len(doc), np.bool_)
-    again[order[1:]] = (digest[order[1:]] == digest[order[:-1]]).all(axis=1)
+    same, again = np.zeros((2, len(doc)), np.bool_)
+    same[1:] = (digest[order[1:]] == digest[order[:-1]]).all(axis=1)
+    again[order] = begins_later(same, doc[order], first[order])
     high = np.where(again, mix((doc * 1000003 + first).view(np.uint64)).view(np.int64), digest[:, 0])
-    columns = [pa.array(high), pa.array(digest[:, 1], mask=again), pa.array(doc), pa.array(first), pa.array(lasts, pa.int64())]
-    return pa.RecordBatch.from_arrays(columns, names=["high", "low", "id", "first", "last"])
+    places = [pa.array(doc), pa.array(versions, pa.int64()), pa.array(first), pa.array(lasts, pa.int64())]
+    columns = [pa.array(high), pa.array(digest[:, 1], mask=again), *places]
+    return pa.RecordBatch.from_arrays(columns, names=["high", "low", "id", "version", "first", "last"])
 
 
 def later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of chunks sorted by digest and place, all but the first of each digest."""
+    """Of chunks sorted by digest and place, all that begin after the first of their digest."""
     for table in whole_groups(batches, BLOCK_ROWS):
         high, low = table.column("high").to_numpy(), table.column("low")
         known, value = low.is_valid().to_numpy(), low.fill_null(0).to_numpy()
-        same = (high[1:] == high[:-1]) & (value[1:] == value[:-1]) & known[:-1]
-        again = ~known | np.append(False, same)
-        yield from table.select(["id", "first", "last"]).filter(pa.array(again)).combine_chunks().to_batches()
+        same = np.append(False, (high[1:] == high[:-1]) & (value[1:] == value[:-1]) & known[1:] & known[:-1])
+        again = ~known | begins_later(same, table.column("id").to_numpy(), table.column("first").to_numpy())
+        yield from table.select(["id", "version", "first", "last"]).filter(pa.array(again)).combine_chunks().to_batches()
 
 
 def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", keep_characters: bool = True) -> DataFrame:
     """Cut every chunk that occurs in an earlier document or earlier in the same one.
 
     Returns what ``spans.cut_ranges`` does.  Null texts count as empty;
-    documents with a null id stay as they are.  Other ids must be unique.
+    documents with a null id stay as they are.  Rows that share an id are
+    treated as in ``repeats.remove_repeats``.
     """
-    texts = docs.select(docs[doc_id].cast("long").alias("id"), docs[text].alias("text")).where("id is not null")
+    version = text_version(docs, doc_id, text)
+    texts = docs.select(docs[doc_id].cast("long").alias("id"), version.alias("version"), docs[text].alias("text"))
     chunks = map_rows(
-        texts, "high long, low long, id long, first long, last long", lambda: lambda part: iter([file_chunks(part)])
+        texts.where("id is not null"), "high long, low long, id long, version long, first long, last long",
+        lambda: lambda part: iter([file_chunks(part)]),
     )
     chunks = chunks.repartition("high").sortWithinPartitions("high", "low", "id", "first")
-    return cut_ranges(docs, chunks.mapInArrow(later_copies, "id long, first long, last long"), doc_id, text, keep_characters)
+    found = chunks.mapInArrow(later_copies, "id long, version long, first long, last long")
+    return cut_ranges(docs, found, version, doc_id, text, keep_characters)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqlens.llm.batches import map_rows
-from seqlens.llm.spans import cut_ranges, text_bytes
+from seqlens.llm.spans import cut_ranges, text_bytes, text_version
 from seqlens.llm.words import MULTIPLIER, mix
 from seqlens.operators.ranking import pin
 
@@ -88,14 +88,24 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     return short[anchor[first]].view(np.int64), content.view(np.int64), first, count, anchor[first] - first
 
 
+def begins_later(same: np.ndarray, doc: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Whether a row begins after the first row of its run; ``same`` marks rows equal to the one before.
+
+    Rows of a run are sorted by place.  Rows that were delivered twice begin at
+    the same place, so neither is later.
+    """
+    lead = np.maximum.accumulate(np.where(same, 0, np.arange(len(same))))
+    return (doc != doc[lead]) | (first != first[lead])
+
+
 def file_stretches(part: pa.RecordBatch) -> pa.RecordBatch:
-    """The stretches of some documents: ``key``, ``content``, ``id``, ``first``, ``windows``, ``anchor``.
+    """The stretches of some documents: ``key``, ``content``, ``id``, ``version``, ``first``, ``windows``, ``anchor``.
 
     Of stretches with equal bytes only the first here keeps its content hash;
-    the others are repeats already, and get a key that spreads them.
+    later ones are repeats already, and get a key that spreads them.
     """
-    ids = part.column(0).to_numpy(zero_copy_only=False)
-    texts = [text_bytes(t) for t in part.column(1)]
+    ids, versions = (part.column(c).to_numpy(zero_copy_only=False) for c in (0, 1))
+    texts = [text_bytes(t) for t in part.column(2)]
     found, k = [], 0
     while k < len(texts):
         begin, size = k, 0
@@ -108,15 +118,17 @@ def file_stretches(part: pa.RecordBatch) -> pa.RecordBatch:
             key, content, first, windows, anchor = stretches(data, np.minimum(ends - low, len(data)))
             doc = np.searchsorted(ends, first + low, side="right")
             starts = ends - [len(t) for t in texts[begin:k]]
-            found.append((key, content, ids[begin + doc], first + low - starts[doc], windows, anchor))
-    key, content, doc, first, windows, anchor = (np.concatenate(c).astype(np.int64) for c in zip(*found, strict=True))
+            found.append((key, content, ids[begin + doc], versions[begin + doc], first + low - starts[doc], windows, anchor))
+    key, content, doc, version, first, windows, anchor = (np.concatenate(c).astype(np.int64) for c in zip(*found, strict=True))
     order = np.lexsort((first, doc, content, key))
-    again = np.zeros(len(key), np.bool_)
-    again[order[1:]] = (key[order[1:]] == key[order[:-1]]) & (content[order[1:]] == content[order[:-1]])
+    same, again = np.zeros((2, len(key)), np.bool_)
+    same[1:] = (key[order[1:]] == key[order[:-1]]) & (content[order[1:]] == content[order[:-1]])
+    again[order] = begins_later(same, doc[order], first[order])
     key = np.where(again, mix((doc * 1000003 + first).view(np.uint64)).view(np.int64), key)
-    columns = [pa.array(key), pa.array(content, mask=again), pa.array(doc), pa.array(first)]
+    columns = [pa.array(key), pa.array(content, mask=again), pa.array(doc), pa.array(version), pa.array(first)]
     small = [pa.array(windows.astype(np.int16)), pa.array(anchor.astype(np.int16))]
-    return pa.RecordBatch.from_arrays([*columns, *small], names=["key", "content", "id", "first", "windows", "anchor"])
+    names = ["key", "content", "id", "version", "first", "windows", "anchor"]
+    return pa.RecordBatch.from_arrays([*columns, *small], names=names)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
@@ -142,20 +154,22 @@ def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, content = table.column("key").to_numpy(), table.column("content")
         known = content.is_valid().to_numpy()
         value = content.fill_null(0).to_numpy()
-        same_key = np.append(False, (key[1:] == key[:-1]) & known[1:] & known[:-1])
-        again = ~known | (same_key & np.append(False, value[1:] == value[:-1]))
-        lead = np.flatnonzero(~again)
+        doc, version, first = (table.column(c).to_numpy() for c in ("id", "version", "first"))
+        same = np.append(False, (key[1:] == key[:-1]) & (value[1:] == value[:-1]) & known[1:] & known[:-1])
+        again = ~known | begins_later(same, doc, first)
+        twice = same & np.append(False, (doc[1:] == doc[:-1]) & (version[1:] == version[:-1]) & (first[1:] == first[:-1]))
+        lead = np.flatnonzero(~again & ~twice)
         joined = np.append(False, key[lead[1:]] == key[lead[:-1]]) if len(lead) else np.zeros(0, np.bool_)
         mixed = np.zeros(len(key), np.bool_)
         mixed[lead] = joined | np.append(joined[1:], False)
-        kept = table.select(["key", "id", "first", "windows", "anchor"]).set_column(0, "key", pa.array(key, mask=again))
+        kept = table.select(["key", "id", "version", "first", "windows", "anchor"]).set_column(0, "key", pa.array(key, mask=again))
         yield from kept.filter(pa.array(again | mixed)).combine_chunks().to_batches()
 
 
 def equal_windows(group: np.ndarray, place: np.ndarray, texts: list[bytes], anchor: np.ndarray) -> np.ndarray:
     """For each stretch and column, whether an earlier stretch of its group has the same window there.
 
-    ``group`` is sorted; ``place`` ranks the stretches by where they begin.
+    ``group`` is sorted; ``place`` ranks the stretches by where their anchors lie.
     Column ``SPAN - 1`` holds the anchors.
     """
     n, columns = len(texts), SPAN + WINDOW - 1
@@ -189,59 +203,69 @@ def equal_windows(group: np.ndarray, place: np.ndarray, texts: list[bytes], anch
 
 
 def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of repeated windows (``id``, ``first``, ``windows``) among sorted stretches with their bytes."""
+    """Runs of repeated windows (``id``, ``version``, ``first``, ``windows``) among sorted stretches with their bytes."""
     for table in whole_groups(batches, BLOCK_ROWS):
         key, doc, first, anchor = (table.column(c).to_numpy() for c in ("key", "id", "first", "anchor"))
-        place = np.empty(len(key), np.int64)
-        place[np.lexsort((first, doc))] = np.arange(len(key))
+        version, spot = table.column("version").to_numpy(), first + anchor
+        order, place = np.lexsort((spot, doc)), np.zeros(len(key), np.int64)
+        place[order[1:]] = np.cumsum((np.diff(doc[order]) != 0) | (np.diff(spot[order]) != 0))
         repeats = equal_windows(key, place, table.column("bytes").to_pylist(), anchor)
         edges = np.diff(np.pad(repeats.astype(np.int8), ((1, 1), (0, 0))), axis=0).T
         row, begin = np.nonzero(edges == 1)
         end = np.nonzero(edges == -1)[1]
         at = first[row] + begin - (SPAN - 1 - anchor[row])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(doc[row]), pa.array(at), pa.array((end - begin).astype(np.int16))], names=["id", "first", "windows"]
+            [pa.array(doc[row]), pa.array(version[row]), pa.array(at), pa.array((end - begin).astype(np.int16))],
+            names=["id", "version", "first", "windows"],
         )
 
 
 def fetch(part: pa.RecordBatch) -> pa.RecordBatch:
-    """The bytes of the listed stretches of each document (``id``, ``text``, ``wanted``)."""
+    """The bytes of the listed stretches of each document (``id``, ``version``, ``text``, ``wanted``)."""
     rows = []
-    for doc, text, wanted in zip(part.column(0).to_pylist(), part.column(1), part.column(2).to_pylist(), strict=True):
+    ids, versions, found = (part.column(c).to_pylist() for c in (0, 1, 3))
+    for doc, version, text, wanted in zip(ids, versions, part.column(2), found, strict=True):
         data = text_bytes(text)
         rows += [
-            (w["key"], doc, w["first"], w["anchor"], data[w["first"] : w["first"] + w["windows"] + WINDOW - 1]) for w in wanted
+            (w["key"], doc, version, w["first"], w["anchor"], data[w["first"] : w["first"] + w["windows"] + WINDOW - 1])
+            for w in wanted
         ]
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int16(), pa.binary())
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int16(), pa.binary())
     columns = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)]
-    return pa.RecordBatch.from_arrays(columns, names=["key", "id", "first", "anchor", "bytes"])
+    return pa.RecordBatch.from_arrays(columns, names=["key", "id", "version", "first", "anchor", "bytes"])
 
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
-    """Runs of repeated windows (``id``, ``first``, ``windows``) in rows of ``id`` and ``text``."""
+    """Runs of repeated windows (``id``, ``version``, ``first``, ``windows``) in rows of ``id``, ``version`` and ``text``."""
     filed = map_rows(
-        texts, "key long, content long, id long, first long, windows short, anchor short",
+        texts, "key long, content long, id long, version long, first long, windows short, anchor short",
         lambda: lambda part: iter([file_stretches(part)]),
     )
-    filed = filed.repartition("key").sortWithinPartitions("key", "content", "id", "first")
-    found = pin(filed.mapInArrow(sift, "key long, id long, first long, windows short, anchor short"))
-    wanted = found.where("key is not null").groupBy("id").agg(
+    filed = filed.repartition("key").sortWithinPartitions("key", "content", "id", "first", "version")
+    found = pin(filed.mapInArrow(sift, "key long, id long, version long, first long, windows short, anchor short"))
+    wanted = found.where("key is not null").groupBy("id", "version").agg(
         F.collect_list(F.struct("key", "first", "windows", "anchor")).alias("wanted")
     )
     shared = map_rows(
-        texts.join(wanted, "id"), "key long, id long, first long, anchor short, bytes binary",
+        texts.join(wanted, ["id", "version"]), "key long, id long, version long, first long, anchor short, bytes binary",
         lambda: lambda part: iter([fetch(part)]),
     )
-    partly = shared.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "id long, first long, windows short")
-    return found.where("key is null").select("id", "first", "windows").unionByName(partly)
+    partly = shared.repartition("key").sortWithinPartitions("key")
+    partly = partly.mapInArrow(compare, "id long, version long, first long, windows short")
+    return found.where("key is null").select("id", "version", "first", "windows").unionByName(partly)
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", keep_characters: bool = True) -> DataFrame:
     """Cut repeated passages out of the documents; see ``spans.cut_ranges`` for what is returned.
 
     Null texts count as empty, texts under 100 bytes stay as they are, and so
-    do documents with a null id.  Other ids must be unique.
+    do documents with a null id.  Earlier is what has a smaller id, or the same
+    id and a smaller start.  So a row that is present twice loses nothing to
+    its copy, and of two texts under one id each loses only what starts at a
+    smaller place in either.
     """
-    texts = docs.select(docs[doc_id].cast("long").alias("id"), docs[text].alias("text")).where("id is not null")
+    version = text_version(docs, doc_id, text)
+    texts = docs.select(docs[doc_id].cast("long").alias("id"), version.alias("version"), docs[text].alias("text"))
     last = F.col("first") + F.col("windows") + WINDOW - 1
-    return cut_ranges(docs, repeated_windows(texts).select("id", "first", last.alias("last")), doc_id, text, keep_characters)
+    found = repeated_windows(texts.where("id is not null")).select("id", "version", "first", last.alias("last"))
+    return cut_ranges(docs, found, version, doc_id, text, keep_characters)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +15,14 @@ def text_bytes(value: pa.Scalar) -> bytes:
     return text.encode("utf-8", "surrogatepass") if text else b""
 
 
+def text_version(docs: DataFrame, doc_id: str, text: str) -> Column:
+    """Tells the texts of one id apart: a hash of the text, or 0 for all rows if no id has two texts."""
+    digest = F.xxhash64(docs[text])
+    ids = docs.where(docs[doc_id].cast("long").isNotNull()).groupBy(docs[doc_id].cast("long"))
+    several = ids.agg(F.min(digest).alias("lo"), F.max(digest).alias("hi")).where("lo < hi")
+    return F.lit(0).cast("long") if several.isEmpty() else digest
+
+
 def covered(ranges: list[dict]) -> list[tuple[int, int]]:
     """Overlapping and touching byte ranges joined into maximal ones."""
     spans: list[tuple[int, int]] = []
@@ -35,8 +43,10 @@ def whole_characters(data: bytes, first: int, last: int) -> tuple[int, int]:
     return first, last
 
 
-def cut_ranges(docs: DataFrame, ranges: DataFrame, doc_id: str, text: str, keep_characters: bool = True) -> DataFrame:
-    """Cut the byte ranges (``id``, ``first``, ``last``) out of the documents of those ids.
+def cut_ranges(
+    docs: DataFrame, ranges: DataFrame, version: Column, doc_id: str, text: str, keep_characters: bool = True
+) -> DataFrame:
+    """Cut the byte ranges (``id``, ``version``, ``first``, ``last``) out of the documents of those ids and versions.
 
     Returns the columns of ``docs`` with what is left of ``text``, and
     ``n_bytes`` (size before) and ``spans`` (array of ``start``, ``end`` in
@@ -44,9 +54,10 @@ def cut_ranges(docs: DataFrame, ranges: DataFrame, doc_id: str, text: str, keep_
     ``keep_characters`` a span shrinks to whole characters; without, ``text``
     becomes binary.
     """
-    own = ranges.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("_ranges"))
+    own = ranges.groupBy("id", "version").agg(F.collect_list(F.struct("first", "last")).alias("_ranges"))
     rows = without(docs, ["n_bytes", "spans", "_ranges"])
-    rows = rows.join(own, rows[doc_id].cast("long") == own["id"], "left").drop(own["id"])
+    same = (rows[doc_id].cast("long") == own["id"]) & (version == own["version"])
+    rows = rows.join(own, same, "left").drop(own["id"], own["version"])
     kind = T.BinaryType() if not keep_characters else T.StringType()
     span = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
     fields = [T.StructField(f.name, kind) if f.name == text else f for f in rows.schema.fields[:-1]]

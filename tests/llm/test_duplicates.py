@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from seqlens.llm import chunks, components, contamination, near_duplicates, repeats
 
 DOC = "doc_id long, text string"
@@ -124,6 +125,29 @@ def test_copied_texts_leave_no_chunk(spark):
     assert [left[k] for k in range(16)] == texts + [""] * 8
 
 
+def test_rows_delivered_twice_keep_their_text(spark):
+    rng = random.Random(6)
+    one, two = ("".join(rng.choices("abcd efgh", k=size)) for size in (900, 700))
+    rows = [(1, one), (1, one), (2, two), (2, two), (3, one), (3, one)]
+    for parts in (1, 5):
+        df = spark.createDataFrame(rows, DOC).repartition(parts)
+        for remove in (repeats.remove_repeats, chunks.remove_repeated_chunks):
+            assert sorted((r.doc_id, r.text) for r in remove(df).collect()) == [*sorted(rows[:4]), (3, ""), (3, "")]
+    docs = df.withColumn("n_chars", df.doc_id)
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_passages):
+        docs = stage(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in docs.collect()) == sorted(rows[:4])
+
+
+def test_two_texts_under_one_id_are_cut_each_by_its_own_repeats(spark):
+    rng = random.Random(7)
+    body, head, tail = ("".join(rng.choices("abcd efgh", k=size)) for size in (600, 250, 250))
+    df = spark.createDataFrame([(1, body), (1, body + tail), (1, head + body)], DOC).repartition(2)
+    assert {r.text for r in repeats.remove_repeats(df).collect()} == {body, body + tail, head}
+    left = sorted(len(r.text) for r in chunks.remove_repeated_chunks(df).collect())
+    assert left[0] < len(head) + 160 and left[1:] == [len(body), len(body + tail)]
+
+
 def test_edited_benchmark_copies_are_found(spark):
     rng = random.Random(2)
     words = [f"term{k}" for k in range(3000)]
