@@ -6,12 +6,13 @@ vectors into sign bits that keep angles.  Codes are cut into bytes and each
 byte position is indexed.  If two codes differ in at most ``radius`` bits, they
 differ in at most ``radius / bytes`` bits in some byte, so probing every byte
 that near finds all codes within the radius; these are ranked by their exact
-inner products.
+inner products.  Queries with too few codes that near search again with a wider
+radius, at last among all vectors.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqlens.llm.batches import map_rows
+from seqlens.operators.ranking import pin
 
 BITS_SET = np.array([bin(b).count("1") for b in range(256)])
 DISTANCE = BITS_SET[np.arange(256)[:, None] ^ np.arange(256)]
@@ -120,26 +122,41 @@ class MultiIndex:
 
 def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, settings: IndexSettings = IndexSettings(),
                        vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """The ``k`` nearest rows found for each row that ``is_query`` (a condition on ``id``) picks.
+    """The ``k`` nearest rows found for each row that ``is_query`` (a condition on ``id``) picks, or all if there are fewer.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner
     product of the vectors as they are; ties go to the smaller id.  A row is
     not its own neighbour.  Vectors that are null or zero, hold a null or
     non-finite component, or differ in length from most others take no part.
     """
-    spark = vectors.sparkSession
     rows = usable(vectors, vec_id, vector)
-    schema = "query_id long, vec_id long, score double"
-    found = spark.createDataFrame([], schema)
     codes = fit(rows, k, settings)
-    if codes is not None:
-        rows = rows.where(F.size("v") == len(codes.rotations) - 1)
-        queries = rows.where(is_query).toLocalIterator()
-        while block := list(islice(queries, settings.query_block)):
-            shared = spark.sparkContext.broadcast(
-                (np.array([r["id"] for r in block]), np.array([r["v"] for r in block]), codes)
-            )
-            found = found.unionByName(map_rows(rows, schema, searcher(shared, k)))
+    if codes is None:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    rows = rows.where(F.size("v") == len(codes.rotations) - 1)
+    queries, bits = rows.where(is_query), codes.rotations.shape[1]
+    found = pin(search(rows, queries, codes, k, settings))
+    while codes.radius < bits:
+        full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+        queries = pin(queries.join(full, "id", "left_anti"))
+        if queries.isEmpty():
+            break
+        codes = replace(codes, radius=min(2 * codes.radius + 1, bits))
+        wider = search(rows, queries, codes, k, settings)
+        found = pin(found.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").unionByName(wider))
+    return found
+
+
+def search(rows: DataFrame, queries: DataFrame, codes: Codes, k: int, settings: IndexSettings) -> DataFrame:
+    """The ``k`` nearest rows within the radius of ``codes`` for each query."""
+    spark = rows.sparkSession
+    schema = "query_id long, vec_id long, score double"
+    found, left = spark.createDataFrame([], schema), queries.toLocalIterator()
+    while block := list(islice(left, settings.query_block)):
+        shared = spark.sparkContext.broadcast(
+            (np.array([r["id"] for r in block]), np.array([r["v"] for r in block]), codes)
+        )
+        found = found.unionByName(map_rows(rows, schema, searcher(shared, k)))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

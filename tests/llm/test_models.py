@@ -1,6 +1,7 @@
 """Classifiers on small made-up texts with held-out rows, licence notices, and neighbour search against brute force."""
 
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -91,3 +92,17 @@ def test_neighbours_find_nearly_all_and_rank_exactly(spark):
     assert hits >= 0.9 * 150
     assert sorted(r.vec_id for r in found if r.query_id == 3) == list(range(700, 710))
     assert neighbours.nearest_neighbours(df.limit(0), F.col("id") == 0).count() == 0
+
+
+def test_queries_far_from_all_vectors_get_full_lists(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(600, 16)) * 0.3 + np.eye(16)[0] * 3
+    x[:3] *= -1
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>").repartition(3)
+    found = neighbours.nearest_neighbours(df, F.col("id") < 6).collect()
+    assert Counter(r.query_id for r in found) == {k: 20 for k in range(6)}
+    for k in range(3):
+        near = sorted((j for j in range(600) if j != k), key=lambda j: -(x[j] @ x[k]))[:2]
+        assert {r.vec_id for r in found if r.query_id == k and r.rank <= 2} == set(near)
+    few = neighbours.nearest_neighbours(df.where("vec_id % 50 = 0"), F.lit(True))
+    assert Counter(r.query_id for r in few.collect()) == {k: 11 for k in range(0, 600, 50)}
