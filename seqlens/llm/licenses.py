@@ -1,11 +1,17 @@
 """Known licence texts and notices in documents, found by digests of their canonical form.
 
 Two texts with equal canonical form say the same: case, punctuation, line
-breaks, copyright lines and variant spellings do not count.
+breaks, copyright lines, short titles and variant spellings do not count.
+
+Full texts are known of MIT, ISC and the licences in ``license_texts``, in the
+wording given there.  Other licences and wordings are found only by a one-line notice.
 """
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,8 +72,27 @@ NOTICES = (
 )
 
 
-#: A line that only says who holds the copyright.
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|(?<=\()c\)|(?<=©))[^\n]*\d{4}[^\n]*$"
+#: A line that only says who holds the copyright, or names a licence whose text itself has no title.
+COPYRIGHT_OR_TITLE_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n]*(?:(?:copyright\b|(?<=\()c\)|(?<=©))[^\n]*(?:\d{4}|[\[<{](?:yyyy|year)[\]>}])[^\n]*"
+    r"|all rights reserved[^\p{L}\p{N}\n]*"
+    r"|(?:the )?(?:mit|isc|(?:new |modified |simplified )?bsd(?:[ -][23][ -]clause)?|[23]-clause bsd) license"
+    r"(?: \((?:mit|isc|bsd)\))?[^\p{L}\p{N}\n]*)$"
+)
+
+#: The clause of the BSD licence in which projects put their own name.
+NAMED_HOLDER = r"neither\s+the\s+name\s+of\s[^.]{1,200}?\snor\s+the\s+names\s+of"
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Licence texts by SPDX identifier, also without their appendix and with bullets for numbers."""
+    found = []
+    for file in sorted(files("seqlens.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        text, end = file.read_text("utf-8"), "END OF TERMS AND CONDITIONS"
+        terms = text.partition(end)[0]
+        variants = {text, terms, terms + end if end in text else text, re.sub(r"(?m)^\d\. ", "* ", text)}
+        found += [(file.name.removesuffix(".txt"), variant) for variant in sorted(variants)]
+    return found
 
 
 def canonical(text: Column) -> Column:
@@ -75,7 +100,8 @@ def canonical(text: Column) -> Column:
     text = F.lower(text)
     for variant, word in EQUIVALENT_WORDS.items():
         text = F.replace(text, F.lit(variant), F.lit(word))
-    text = F.regexp_replace(text, COPYRIGHT_LINE, "")
+    text = F.regexp_replace(text, COPYRIGHT_OR_TITLE_LINE, "")
+    text = F.regexp_replace(text, NAMED_HOLDER, "neither the name of the copyright holder nor the names of")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n ]+| {2,}", " ")
     text = F.regexp_replace(text, " {2,}", " ")
     return F.btrim(F.regexp_replace(text, r" ?\n[\n ]*", "\n"), F.lit(" \n"))
@@ -87,9 +113,9 @@ def pieces(canonical_text: Column) -> Column:
     return F.concat(F.array(whole), F.split(canonical_text, "\n"))
 
 
-def notice_catalog(spark: SparkSession, notices=NOTICES) -> DataFrame:
-    """``license_id`` and ``digest`` of whole notices."""
-    rows = spark.createDataFrame(list(notices), "license_id string, text string")
+def notice_catalog(spark: SparkSession, notices=None) -> DataFrame:
+    """``license_id`` and ``digest`` of whole notices; by default of all known notices and full texts."""
+    rows = spark.createDataFrame([*NOTICES, *full_texts()] if notices is None else list(notices), "license_id string, text string")
     return rows.select("license_id", F.sha2(pieces(canonical(F.col("text")))[0], 256).alias("digest")).distinct()
 
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -74,6 +75,24 @@ def test_licence_notices_in_any_spelling(spark):
     assert found == {(1, "MIT"): (True, 0), (2, "MIT"): (False, 1), (6, "CC-BY-4.0"): (True, 1)}
 
 
+def test_full_licence_texts_with_their_titles(spark):
+    """The holders' names are made up."""
+    texts = {i: t for i, t in licenses.NOTICES if len(t) > 500}
+    folder = Path(licenses.__file__).parent / "license_texts"
+    texts |= {f.stem: f.read_text() for f in folder.iterdir()}
+    titles = {"MIT": "The MIT License (MIT)", "ISC": "ISC License", "BSD-3-Clause": "BSD 3-Clause License", "BSD-2-Clause": "BSD 2-Clause License"}
+    rows = [(i, f"{titles[i]}\n\nCopyright (c) 2021, A. Name\nAll rights reserved.\n\n{t}" if i in titles else t) for i, t in texts.items()]
+    apache, bsd = texts["Apache-2.0"], texts["BSD-3-Clause"]
+    rows += [
+        ("Apache-2.0", apache[: apache.index("APPENDIX")]), ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2021 A. Name")),
+        ("BSD-3-Clause", bsd.replace("the copyright holder nor", "Some\nProject nor")),
+    ]
+    docs = spark.createDataFrame([(k, t) for k, (_, t) in enumerate(rows)], "doc_id long, text string")
+    found = licenses.find_licenses(docs, licenses.notice_catalog(spark)).where("whole_text").collect()
+    assert {r.doc_id: r.license_id for r in found} == {k: i for k, (i, _) in enumerate(rows)}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause"} <= set(texts)
+
+
 def test_neighbours_find_nearly_all_and_rank_exactly(spark):
     rng = np.random.default_rng(8)
     x = rng.normal(size=(1500, 24)) * rng.uniform(0.5, 2, (1500, 1))
