@@ -11,10 +11,13 @@ from seqlens.llm import (
     bpe,
     chunks,
     contamination,
+    hard_negatives,
+    importance,
     languages,
     licenses,
     near_duplicates,
     neighbours,
+    overlap_join,
     quality,
     repeats,
     toxicity,
@@ -112,3 +115,20 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors for every twentieth embedding."""
     return neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("id") % 20 == 0)
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding; every seventh one counts under the next label."""
+    rows = read_table(spark, data_dir, "embeddings")
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(rows.withColumn("label", shifted), F.col("id") % 50 == 0)
+
+
+def link_overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 in a hundred of their four-word shingles."""
+    return overlap_join.link_overlapping(read_table(spark, data_dir, "documents"))
+
+
+def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights of all documents by their likeness to the benchmark texts, and the twentieth that is drawn by them."""
+    return importance.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
