@@ -14,7 +14,8 @@ enough without the longest lists, and these are then looked up in the long lists
 binary search (DivideSkip).
 
 Large groups of copies need no comparison of all pairs.  The text that shares most is searched
-first, and texts already joined to it need no search of their own.  In a zone of
+first, and texts already joined to it need no search of their own; nor do texts whose
+shingles occur too seldom in the block for any link.  In a zone of
 several blocks that text is copied to every block; texts still apart from it then
 meet all other blocks.
 """
@@ -22,8 +23,6 @@ meet all other blocks.
 from __future__ import annotations
 
 import heapq
-from bisect import bisect_left
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from math import log2
@@ -35,6 +34,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seqlens.config import shuffle_partitions
 from seqlens.llm.batches import map_rows
 from seqlens.llm.components import connected_components
 from seqlens.llm.words import mix, shingle_set
@@ -48,8 +48,8 @@ SECOND_ORDER = np.uint64(0x5851F42D4C957F2D)
 class OverlapSettings:
     words: int = 4  # in a shingle
     percent: int = 85  # of the union that both sets must share
-    block_shingles: int = 2_000_000  # that one task holds at a time
-    long_lists: float = 0.02  # fewer lists count as long where this is greater
+    block_shingles: int = 500_000  # that one task holds at a time
+    long_lists: float = 0.001  # looked up instead of merged; fewer where this is greater
 
 
 def digest(shingles: np.ndarray) -> bytes:
@@ -66,60 +66,46 @@ class Lists:
 
     def __init__(self, sets: list[np.ndarray], settings: OverlapSettings):
         self.settings = settings
-        self.sizes = [len(s) for s in sets]
+        self.sizes = np.array([len(s) for s in sets])
         values = np.concatenate(sets)
         order = np.argsort(values, kind="stable")  # within a list, texts stay in order
         self.owners = np.repeat(np.arange(len(sets)), self.sizes)[order]
         ordered = values[order]
         new = np.append(True, ordered[1:] != ordered[:-1])
+        number = np.cumsum(new) - 1
         self.starts = np.append(np.flatnonzero(new), len(values))
+        self.entries = number * len(sets) + self.owners  # all lists behind one another, in order
         numbers = np.empty(len(values), np.int64)
-        numbers[order] = np.cumsum(new) - 1
+        numbers[order] = number
         self.lists_of = np.split(numbers, np.cumsum(self.sizes)[:-1])
-
-    def linked(self, text: int) -> Iterator[int]:
-        """Texts whose sets share enough of their union with that of ``text``."""
-        percent, n = self.settings.percent, self.sizes[text]
-        least = -(-percent * n // 100)
-        starts, ends = self.starts[self.lists_of[text]], self.starts[self.lists_of[text] + 1]
-        shared = np.flatnonzero(ends - starts > 1)  # other lists hold this text alone
-        if len(shared) < least:
-            return
-        shared = shared[np.argsort((ends - starts)[shared], kind="stable")]
-        longest = int((ends - starts)[shared[-1]])
-        n_long = min(least - 1, int(least / (self.settings.long_lists * log2(longest) + 1)))
-        lists = [self.owners[a:b].tolist() for a, b in zip(starts[shared], ends[shared], strict=True)]
-        short, long = lists[: len(lists) - n_long], lists[len(lists) - n_long :]
-        for other, times in groupby(heapq.merge(*short)):
-            both = sum(1 for _ in times)
-            if other == text or both < least - n_long:
-                continue
-            m = self.sizes[other]
-            for left, found in zip(range(len(long), 0, -1), long, strict=True):
-                if 100 * (both + left) < percent * (n + m - both - left):
-                    break
-                at = bisect_left(found, other)
-                both += at < len(found) and found[at] == other
-            if 100 * both >= percent * (n + m - both):
-                yield other
-
-
-class Groups:
-    """Joins numbers into groups."""
-
-    def __init__(self, n: int):
-        self.parent = list(range(n))
-
-    def of(self, a: int) -> int:
-        while self.parent[a] != a:
-            self.parent[a] = a = self.parent[self.parent[a]]
-        return a
-
-    def join(self, a: int, b: int) -> bool:
-        """False if both were in one group already."""
-        a, b = self.of(a), self.of(b)
-        self.parent[a] = b
-        return a != b
+        lengths = np.diff(self.starts)
+        self.shared = np.array([int((lengths[own] > 1).sum()) for own in self.lists_of])
+
+    def enough(self, both: np.ndarray, n: int, sizes: np.ndarray) -> np.ndarray:
+        return 100 * both >= self.settings.percent * (n + sizes - both)
+
+    def possible(self, text: int) -> np.ndarray:
+        """Texts that could be linked with ``text``, if all they share with anyone were shared with it."""
+        return self.enough(np.minimum(self.shared, self.shared[text]), self.sizes[text], self.sizes)
+
+    def linked(self, text: int, wanted: np.ndarray) -> np.ndarray:
+        """The ``wanted`` texts whose sets share enough of their union with that of ``text``."""
+        least = -(-self.settings.percent * self.sizes[text] // 100)
+        lists = self.lists_of[text]
+        lengths = self.starts[lists + 1] - self.starts[lists]
+        lists = lists[np.argsort(lengths, kind="stable")][np.count_nonzero(lengths == 1) :]  # other lists hold this text alone
+        n_long = int(min(least - 1, least / (self.settings.long_lists * log2(lengths.max()) + 1)))
+        short, long = np.split(lists, [len(lists) - n_long])
+        held = (self.owners[self.starts[k] : self.starts[k + 1]] for k in short)
+        merged = heapq.merge(*(texts[wanted[texts]].tolist() for texts in held))
+        often = [(other, times) for other, group in groupby(merged) if (times := sum(1 for _ in group)) >= least - n_long]
+        found, both = np.array(often, np.int64).reshape(-1, 2).T
+        step = 1 + 1_000_000 // (n_long + 1)
+        for k in range(0, len(found), step):
+            sought = long * len(self.sizes) + found[k : k + step, None]
+            at = np.minimum(np.searchsorted(self.entries, sought), len(self.entries) - 1)
+            both[k : k + step] += (self.entries[at] == sought).sum(axis=1)
+        return found[self.enough(both, self.sizes[text], self.sizes[found])]
 
 
 def signatures(texts: DataFrame, settings: OverlapSettings) -> DataFrame:
@@ -188,17 +174,22 @@ def searcher(settings: OverlapSettings, strays: bool):
         sets = [shingle_set(t, settings.words) for t in rows["text"]]
         same = [len(s) > 0 and digest(s) == d for s, d in zip(sets, rows["digest"], strict=True)]
         rows = rows[same].reset_index(drop=True)
-        links, groups = [], Groups(len(rows))
+        links, group = [], np.arange(len(rows))  # texts joined so far have one number
         if len(rows):
             lists = Lists([s for s, keep in zip(sets, same, strict=True) if keep], settings)
-            nodes = rows["node"].tolist()
+            nodes = rows["node"].to_numpy()
             order = rows.sort_values(["zone", "common", "node"], ascending=[True, False, True])
             hub = zone = None
             for text, its_zone, asks in zip(order.index, order["zone"], order["asks"], strict=True):
                 if its_zone != zone:
                     hub, zone = text, its_zone
-                if asks if strays else text == hub or groups.of(text) != groups.of(hub):
-                    links += [(nodes[text], nodes[other]) for other in lists.linked(text) if groups.join(text, other)]
+                if not (asks if strays else text == hub or group[text] != group[hub]):
+                    continue
+                wanted = lists.possible(text) & (group != group[text])
+                for other in lists.linked(text, wanted) if wanted.any() else ():
+                    if group[text] != group[other]:
+                        links.append((nodes[text], nodes[other]))
+                        group[group == group[other]] = group[text]
         return pd.DataFrame(links, columns=["a", "b"])
 
     return search
@@ -214,6 +205,8 @@ def search_zones(members: DataFrame, total: int, settings: OverlapSettings) -> D
     ).otherwise(F.array(F.pmod(F.xxhash64("node"), "parts").cast("int")))
     own = F.when(F.col("parts") > 1, F.col("zone")).otherwise(-1)
     rows = members.withColumn("own", own).withColumn("block", F.explode(block)).withColumn("asks", F.lit(True))
+    # As many tasks as the session has partitions: a search takes long for its few bytes.
+    rows = rows.repartition(shuffle_partitions(rows.sparkSession), "own", "block")
     links = pin(rows.groupBy("own", "block").applyInPandas(searcher(settings, strays=False), "a long, b long"))
 
     large = members.where("parts > 1")
