@@ -157,6 +157,30 @@ def roc_curve(scores: DataFrame, group_cols: Sequence[str] = ("run_id",)) -> Dat
     return origin.unionByName(points)
 
 
+def best_threshold(scores: DataFrame, group_cols: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Per group, the ``threshold`` among its own scores with the best ``f1``, the largest one on ties.
+
+    Predictions are 1 above the threshold, so counts of the greater scores, found in one ordered scan
+    over the distinct scores, give the F1 of each.
+    """
+    pts = ordered_scan(score_points(scores, group_cols), group_cols, [F.col("probability").desc()], sum_cols=["pos", "neg"])
+    totals = pts.groupBy(*group_cols).agg(F.sum("pos").alias("n_pos"))
+    tp, fp = F.col("pos_before"), F.col("neg_before")
+    f1 = _ratio(2 * tp, tp + fp + F.col("n_pos"))  # false negatives and true positives are all positives
+    best = F.max(F.struct(f1.alias("f1"), F.col("probability").alias("threshold")))
+    return join_keys(pts, totals, group_cols).groupBy(*group_cols).agg(best.alias("b")).select(*group_cols, "b.threshold", "b.f1")
+
+
+def counts_above(scores: DataFrame, thresholds: DataFrame, group_cols: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Every row of ``thresholds`` with counts and F1 of the group's scores under it; zeros without scores."""
+    joined = join_keys(scores.select(*group_cols, "label", "probability"), thresholds.select(*group_cols, "threshold"), group_cols)
+    above, pos = F.col("probability") > F.col("threshold"), _is_pos()
+    cells = {"tp": pos & above, "fp": ~pos & above, "fn": pos & ~above, "tn": ~pos & ~above}
+    counts = joined.groupBy(*group_cols).agg(F.count("*").alias("n"), *[F.count_if(c).alias(name) for name, c in cells.items()])
+    out = join_keys(thresholds, counts, group_cols, "left").na.fill(0, ["n", *cells])
+    return out.withColumn("f1_above", _ratio(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn")))
+
+
 def score_range(scores: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     return scores.groupBy(*group_cols).agg(F.min("probability").alias("lo"), F.max("probability").alias("hi"))
 

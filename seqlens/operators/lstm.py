@@ -9,6 +9,8 @@ output.  Parameters use the tensor names of the saved checkpoints.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 BN_EPS = 1e-5
@@ -61,8 +63,8 @@ def hidden_size(model: dict[str, np.ndarray]) -> int:
 SCORED_ROWS = 1_000
 
 
-def lstm_last_state(model: dict[str, np.ndarray], x: np.ndarray, lengths: np.ndarray | None = None) -> np.ndarray:
-    """Hidden state after the last step, or after step ``lengths[i]`` of each row."""
+def lstm_states(model: dict[str, np.ndarray], x: np.ndarray) -> Iterator[np.ndarray]:
+    """Hidden state after each step."""
     w_ih, w_hh = model["lstm.weight_ih_l0"], model["lstm.weight_hh_l0"]
     b = model["lstm.bias_ih_l0"] + model["lstm.bias_hh_l0"]
     n, steps, _ = x.shape
@@ -75,15 +77,26 @@ def lstm_last_state(model: dict[str, np.ndarray], x: np.ndarray, lengths: np.nda
         f = sigmoid(z[:, hs:2 * hs])
         g = np.tanh(z[:, 2 * hs:3 * hs])
         o = sigmoid(z[:, 3 * hs:])
-        c_new = f * c + i * g
-        h_new = o * np.tanh(c_new)
-        if lengths is None:
-            h, c = h_new, c_new
-        else:
-            live = (t < lengths)[:, None]
-            h = np.where(live, h_new, h)
-            c = np.where(live, c_new, c)
-    return h
+        c = f * c + i * g
+        h = o * np.tanh(c)
+        yield h
+
+
+def lstm_last_state(model: dict[str, np.ndarray], x: np.ndarray, lengths: np.ndarray | None = None) -> np.ndarray:
+    """Hidden state after the last step, or after step ``lengths[i]`` of each row."""
+    last = np.zeros((len(x), model["lstm.weight_hh_l0"].shape[1]))
+    for t, h in enumerate(lstm_states(model, x)):
+        last = h if lengths is None else np.where((t < lengths)[:, None], h, last)
+    return last
+
+
+def predict_each_step(model: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
+    """Probability of label 1 after every step, ``(n, T)``, in one pass of the recurrence."""
+    out = np.empty(x.shape[:2])
+    for k in range(0, len(x), SCORED_ROWS):
+        for t, h in enumerate(lstm_states(model, x[k : k + SCORED_ROWS])):
+            out[k : k + SCORED_ROWS, t] = head_probability(model, h)
+    return out
 
 
 def head_probability(model: dict[str, np.ndarray], h: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ KEYS = {
     "roc_auc": ["run_id"],
     "calibration_by_run": ["run_id", "decile"],
     "compare_runs": ["run_a", "run_b"],
+    "choose_threshold": ["run_id"],
     "roc_curve": ["run_id", "point_idx"],
     "score_histogram": ["run_id", "label", "bin"],
     "score_density": ["run_id", "label", "grid_idx"],
