@@ -1,10 +1,11 @@
 """Benchmark passages in training texts: rare word n-grams as seeds, then local alignment.
 
-The n-grams of a block of test items are counted over the whole corpus.  In
-each stretch of neighbouring n-grams of an item the rarest is a seed, so any
-copied run of ``ngram + stretch - 1`` words holds one.  Where a seed occurs in a
+The n-grams of a block of test items are counted over the whole corpus.  All of them are
+seeds but phrases that are common everywhere, so an edited copy is found by
+whichever n-grams its edits left whole.  Where a seed occurs in a
 document, the words around it are aligned with the item (Smith-Waterman), which
-finds copies with words changed, added or left out.
+finds copies with words changed, added or left out.  Places with too few of the item's
+words for a sufficient score are passed over.
 """
 
 from __future__ import annotations
@@ -27,8 +28,12 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 @dataclass(frozen=True)
 class AlignmentSettings:
     ngram: int = 3
-    stretch: int = 4  # neighbouring n-grams of which the rarest is a seed
+    # An n-gram is no seed if it occurs in more than 1 of so many documents, and so many times as often as its rarest neighbour.
+    common_documents: int = 1_000
+    common_factor: int = 10
+    stretch: int = 4  # n-grams that count as neighbours
     least_score: float = 0.6  # alignment score over that of the item with itself
+    long_run: int = 50  # as many copied words count in any item, however long it is
     block_items: int = 5_000  # test items sent to the tasks at a time
 
 
@@ -76,12 +81,15 @@ class Items:
         self.maybe = np.zeros(1 << 20, np.bool_)
         self.maybe[self.wanted & (len(self.maybe) - 1)] = True
 
-    def keep_rarest(self, counts: dict[int, int], stretch: int) -> None:
-        """Look only for the n-gram of least count in each stretch of neighbours."""
+    def keep_seeds(self, counts: dict[int, int], n_docs: int, settings: AlignmentSettings) -> None:
+        """Look only for n-grams that occur and are not common phrases."""
         seeds = set()
         for codes in self.ngrams.values():
-            for at in range(max(1, len(codes) - stretch + 1)):
-                seeds.add(min(codes[at : at + stretch], key=lambda c: (counts.get(c, 0), c)))
+            times = [counts.get(c, 0) for c in codes]
+            for at, (code, n) in enumerate(zip(codes, times, strict=True)):
+                near = [t for t in times[max(0, at - settings.stretch + 1) : at + settings.stretch] if t]
+                if n and (n * settings.common_documents <= n_docs or n <= settings.common_factor * min(near)):
+                    seeds.add(code)
         self.keep(seeds)
 
     def read(self, text: str | None) -> np.ndarray:
@@ -106,25 +114,38 @@ class Items:
                 found.append((at[same], codes[same]))
         return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
-    def matches(self, text: str | None) -> list[tuple[int, float, int]]:
-        """Item, score and first word of the passage for each item seeded in a text."""
+    def matches(self, text: str | None, settings: AlignmentSettings) -> list[tuple[int, float, int]]:
+        """Item, score and first word of the passage for each item that a text holds."""
         w = self.read(text)
         diagonals = defaultdict(set)
         for at, code in zip(*(x.tolist() for x in self.hits(w)), strict=True):
             for item, place in self.places[code]:
                 diagonals[item].add(at - place)
-        return [(item, *self.best_passage(w, self.words[item], sorted(d))) for item, d in diagonals.items()]
+        found = []
+        for item, starts in diagonals.items():
+            words = self.words[item]
+            least = min(settings.least_score * len(words), settings.long_run)
+            score, first = self.best_passage(w, words, sorted(starts), least)
+            if score >= MATCH * least:
+                found.append((item, score / (MATCH * len(words)), first))
+        return found
 
     @staticmethod
-    def best_passage(w: np.ndarray, item: np.ndarray, starts: list[int]) -> tuple[float, int]:
-        """Best alignment around the places where the item would start, a few places to a passage."""
+    def best_passage(w: np.ndarray, item: np.ndarray, starts: list[int], least: float) -> tuple[int, int]:
+        """Best alignment score, and where its passage begins, around the places where the item would start.
+
+        Near places share a passage.  Passages with under ``least`` words of the item are left out.
+        """
         slack = len(item) // 4 + 2
         passages, first = [], starts[0]
         for here, following in zip(starts, [*starts[1:], None], strict=True):
             if following is None or following - first > slack:
                 passages.append((max(0, first - slack), here + len(item) + slack))
                 first = following
-        best = (0.0, 0)
+        passages = [(a, b) for a, b in passages if np.isin(w[a:b], item).sum() >= least]
+        if not passages:
+            return 0, 0
+        best = (0, 0)
         width = max(b - a for a, b in passages)
         step = max(1, 1_000_000 // width)
         for k in range(0, len(passages), step):
@@ -133,7 +154,7 @@ class Items:
                 row[: len(w[a:b])] = w[a:b]
             scores = align(item, block)
             top = int(scores.argmax())
-            best = max(best, (float(scores[top]) / (MATCH * len(item)), -passages[k + top][0]))
+            best = max(best, (int(scores[top]), -passages[k + top][0]))
         return best[0], -best[1]
 
 
@@ -141,21 +162,22 @@ def contaminated(docs: DataFrame, items: DataFrame, settings: AlignmentSettings
                  doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Documents that hold a copy or an edited copy of a test item.
 
-    Returns ``doc_id``, ``item_id``, ``score`` (1 for a verbatim copy, at least
-    ``least_score``) and ``first_word``, about where the passage begins.  Every
+    Returns ``doc_id``, ``item_id``, ``score`` (1 for a verbatim copy; at least
+    ``least_score``, or less where ``long_run`` words of a longer item are copied) and ``first_word``, about where the passage begins.  Every
     item is compared with every document, a block of items at a time; null and
     empty texts match nothing, and items of equal text each get their rows.
+    A repeated document gets its rows once for each time it is there, as do texts under one id.
     """
     spark = docs.sparkSession
     texts = docs.select(docs[doc_id].cast("long").alias("id"), docs[text].alias("text"))
     wanted = items.select(items[item_id].cast("long").alias("id"), items[item_text].alias("text")).where("text is not null")
     schema = "doc_id long, item_id long, score double, first_word long"
     found = spark.createDataFrame([], schema)
-    rows = wanted.toLocalIterator()
+    rows, n_docs = wanted.toLocalIterator(), texts.count()
     while block := list(islice(rows, settings.block_items)):
         known = Items([(r["id"], r["text"]) for r in block], settings.ngram)
         if known.words:
-            known.keep_rarest(corpus_counts(texts, known), settings.stretch)
+            known.keep_seeds(corpus_counts(texts, known), n_docs, settings)
             found = found.unionByName(map_rows(texts, schema, aligner(spark.sparkContext.broadcast(known), settings)))
     return found
 
@@ -183,8 +205,7 @@ def aligner(shared, settings: AlignmentSettings):
             rows = [
                 (doc, item, score, first)
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1), strict=True)
-                for item, score, first in shared.value.matches(text.as_py())
-                if score >= settings.least_score
+                for item, score, first in shared.value.matches(text.as_py(), settings)
             ]
             if rows:
                 kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64())
