@@ -35,9 +35,6 @@ BINS = 128
 BAND_ROWS = 4
 SHINGLE_WORDS = 5
 
-#: Shingles are counted by their leading bits; the table of counts has this many bits of address at any input size.
-COUNT_BITS = 18
-
 
 class Signer:
     """Band keys of a shingle set."""
@@ -134,38 +131,20 @@ def star_candidates(members: DataFrame) -> DataFrame:
 def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """The rarest shingles of each set, as many as two sets need to share one if they overlap by ``percent``.
 
-    ``sets``: ``id`` and ``shingles``.  Returns a row for each: ``id``, ``n`` (size of the set), ``place`` (0 for the rarest) and ``shingle``.
+    ``sets``: ``id`` and ``shingles``.  Returns a row for each: ``id``, ``place`` (0 for the rarest) and ``shingle``.
     """
-    place = F.shiftrightunsigned("shingle", 64 - COUNT_BITS)
-    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(place.alias("at")).count().toPandas()
-    counts = np.zeros(1 << COUNT_BITS, np.int64)
-    counts[counted["at"]] = counted["count"]
-    shared = sets.sparkSession.sparkContext.broadcast(counts)
-
-    def start():
-        def compute(part: pa.RecordBatch):
-            rare = []
-            for items in part.column(1):
-                shingles = items.values.to_numpy()
-                order = np.lexsort((shingles, shared.value[shingles.view(np.uint64) >> np.uint64(64 - COUNT_BITS)]))
-                rare.append(shingles[order[: len(shingles) - -(-percent * len(shingles) // 100) + 1]])
-            sizes = pa.array([len(items) for items in part.column(1)], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), sizes, pa.array(rare, pa.list_(pa.int64()))], names=["id", "n", "rare"]
-            )
-
-        return compute
-
-    found = map_rows(sets.select("id", "shingles"), "id long, n long, rare array<long>", start)
-    return found.select("id", "n", F.posexplode("rare").alias("place", "shingle"))
+    spread = sets.select("id", F.explode("shingles").alias("shingle"))
+    counts = spread.groupBy("shingle").count()
+    ordered = spread.join(counts, "shingle").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("all"))
+    needed = F.size("all") - F.ceil(F.size("all") * F.lit(percent) / 100).cast("int") + 1
+    return ordered.select("id", F.posexplode(F.slice("all", 1, needed)).alias("place", "s")).select("id", "place", "s.shingle")
 
 
 def remaining_candidates(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of members with the best placed member of another part for each of their rarest shingles.
 
-    Shingles before the first shared one belong to one set only, so their number
-    bounds the overlap: the member in which a shingle comes earliest can overlap
-    most with the others that hold it.  A pair that fails this bound is left out.
+    Shingles before the first shared one belong to one set only, so the member in
+    which a shingle comes earliest can overlap most with the others that hold it.
     """
     parts = members.select("id", "part").distinct()
     rare = pin(rarest_shingles(sets.join(parts, "id", "left_semi"), percent).join(parts, "id"))
@@ -174,9 +153,8 @@ def remaining_candidates(members: DataFrame, sets: DataFrame, percent: int) -> D
     ranked = rare.join(rare.groupBy("shingle").agg(centre.alias("best")), "shingle")
     second = ranked.where("part != best.part").groupBy("shingle").agg(centre.alias("next"))
     other = F.when(F.col("part") == F.col("best.part"), F.col("next")).otherwise(F.col("best"))
-    met = ranked.join(second, "shingle").select("id", "n", "place", other.alias("c"))
-    possible = (F.col("n") - F.col("place")) * (100 - percent) >= (F.col("place") + F.col("c.place")) * percent
-    return met.where(possible).select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b")).distinct()
+    met = ranked.join(second, "shingle").select("id", other.alias("c"))
+    return met.select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
