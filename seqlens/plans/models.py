@@ -102,7 +102,7 @@ def _train_val(samples_df: DataFrame):
 
 def _fit(spark: SparkSession, samples_df: DataFrame, out: str, settings: ft.FitSettings | None = None):
     train, val = _train_val(samples_df)
-    result = ft.fit_classifier(spark, train, val, settings)
+    result = ft.fit_classifier(spark, train, val, settings or ft.JOB_SETTINGS)
     run_id = f"fit-{uuid.uuid4().hex[:8]}"
     ft.weights_frame(spark, result.model, run_id).write.mode("errorifexists").parquet(f"{out}/weights")
     ft.history_frame(spark, result.history, run_id).write.mode("errorifexists").parquet(f"{out}/history")
