@@ -8,22 +8,26 @@ differ in at most ``radius / bytes`` bits in some byte, so probing every byte
 that near finds all codes within the radius; these are ranked by their exact
 inner products.  Queries with too few codes that near search again with a wider
 radius, at last among all vectors.
+
+Rows are dealt into blocks of bounded size and every block gets all queries, so
+one shuffle brings them together: a task indexes its block and lets the queries
+stream past.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqlens.llm.batches import map_rows
+from seqlens.config import shuffle_partitions
 from seqlens.operators.ranking import pin
 
-BITS_SET = np.array([bin(b).count("1") for b in range(256)])
+BITS_SET = np.bitwise_count(np.arange(256, dtype=np.uint8))
 DISTANCE = BITS_SET[np.arange(256)[:, None] ^ np.arange(256)]
 
 
@@ -33,7 +37,7 @@ class IndexSettings:
     sample_rows: int = 10_000  # vectors on which rotations and radius are fitted, first by hashed id
     sample_queries: int = 200
     share_found: float = 0.98  # of the sample's true neighbours within the radius
-    query_block: int = 4_000  # queries sent to the tasks at a time
+    block_rows: int = 100_000  # vectors that a task indexes at a time, at most about
 
 
 @dataclass
@@ -63,10 +67,11 @@ def learn_rotation(x: np.ndarray, seed: int, rounds: int = 20) -> np.ndarray:
 
 
 def usable(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    """``id`` and ``v`` (array of double) of vectors that are finite and not zero."""
+    """``id`` and ``v`` (array of double) of vectors that are finite and not zero, one row an id."""
     rows = vectors.select(vectors[vec_id].cast("long").alias("id"), vectors[vector].cast("array<double>").alias("v"))
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return rows.where(F.col("id").isNotNull() & finite & F.exists("v", lambda x: x != 0))
+    rows = rows.where(F.col("id").isNotNull() & finite & F.exists("v", lambda x: x != 0))
+    return rows.groupBy("id").agg(F.min("v").alias("v"))
 
 
 def fit(rows: DataFrame, k: int, settings: IndexSettings) -> Codes | None:
@@ -89,25 +94,29 @@ def fit(rows: DataFrame, k: int, settings: IndexSettings) -> Codes | None:
     return codes
 
 
+def as_words(code: np.ndarray) -> np.ndarray:
+    """Codes of bytes as codes of 64-bit words, filled up with zeros."""
+    return np.pad(code, ((0, 0), (0, -code.shape[1] % 8))).view(np.uint64)
+
+
 class MultiIndex:
-    """Some vectors, indexed by each byte of their codes."""
+    """A block of vectors, indexed by each byte of their codes."""
 
     def __init__(self, ids: np.ndarray, x: np.ndarray, codes: Codes):
         self.ids, self.x, self.radius = ids, x, codes.radius
-        self.bytes = codes.encode(codes.lift(x))
-        self.words = np.ascontiguousarray(self.bytes)
-        self.order = np.argsort(self.bytes, axis=0, kind="stable")
-        self.starts = [np.searchsorted(b[o], np.arange(257)) for b, o in zip(self.bytes.T, self.order.T, strict=True)]
+        code = codes.encode(codes.lift(x))
+        self.words = as_words(code)
+        self.places = np.arange(code.shape[1])
+        near = self.radius // code.shape[1]
+        # For each byte position and value, one bit a vector: is its byte there within reach of the value?
+        self.reach = np.stack([np.packbits(DISTANCE[:, b] <= near, axis=1) for b in code.T])
 
     def within_radius(self, code: np.ndarray) -> np.ndarray:
         """Rows whose codes differ from ``code`` in at most ``radius`` bits."""
-        near = self.radius // len(code)
-        probed = np.zeros(len(self.ids), np.bool_)
-        for byte, order, starts in zip(code, self.order.T, self.starts, strict=True):
-            for value in np.flatnonzero(DISTANCE[byte] <= near).tolist():
-                probed[order[starts[value] : starts[value + 1]]] = True
-        rows = np.flatnonzero(probed)
-        return rows[np.bitwise_count(self.words[rows] ^ code).sum(axis=1) <= self.radius]
+        probed = np.bitwise_or.reduce(self.reach[self.places, code])
+        rows = np.flatnonzero(np.unpackbits(probed, count=len(self.ids)))
+        apart = np.bitwise_count(self.words[rows] ^ as_words(code[None])).sum(axis=1, dtype=np.int64)
+        return rows[apart <= self.radius]
 
     def nearest(self, query_id: int, query: np.ndarray, code: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         rows = self.within_radius(code)
@@ -128,8 +137,9 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, settings: Inde
     product of the vectors as they are; ties go to the smaller id.  A row is
     not its own neighbour.  Vectors that are null or zero, hold a null or
     non-finite component, or differ in length from most others take no part.
+    Rows that repeat an id count once, with the smallest of their vectors.
     """
-    rows = usable(vectors, vec_id, vector)
+    rows = pin(usable(vectors, vec_id, vector))
     codes = fit(rows, k, settings)
     if codes is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -149,34 +159,49 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, settings: Inde
 
 def search(rows: DataFrame, queries: DataFrame, codes: Codes, k: int, settings: IndexSettings) -> DataFrame:
     """The ``k`` nearest rows within the radius of ``codes`` for each query."""
-    spark = rows.sparkSession
-    schema = "query_id long, vec_id long, score double"
-    found, left = spark.createDataFrame([], schema), queries.toLocalIterator()
-    while block := list(islice(left, settings.query_block)):
-        shared = spark.sparkContext.broadcast(
-            (np.array([r["id"] for r in block]), np.array([r["v"] for r in block]), codes)
-        )
-        found = found.unionByName(map_rows(rows, schema, searcher(shared, k)))
+    blocks = max(shuffle_partitions(rows.sparkSession), rows.count() // settings.block_rows + 1)
+    own = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    dealt = rows.select(own.alias("block"), F.lit(False).alias("asks"), "id", "v").unionByName(
+        queries.select(every.alias("block"), F.lit(True).alias("asks"), "id", "v")
+    )
+    met = dealt.repartition(blocks, "block").sortWithinPartitions("block", "asks")
+    found = met.mapInArrow(searcher(codes, k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def searcher(shared, k: int):
-    def start():
-        query_ids, queries, codes = shared.value
-        query_codes = codes.encode(np.column_stack([queries, np.zeros(len(queries))]))
-
-        def compute(part: pa.RecordBatch):
-            x = part.column(1).flatten().to_numpy().reshape(part.num_rows, -1)
-            index = MultiIndex(part.column(0).to_numpy(), x, codes)
-            hits = [index.nearest(i, q, c, k) for i, q, c in zip(query_ids.tolist(), queries, query_codes, strict=True)]
-            owner = np.repeat(query_ids, [len(h[0]) for h in hits])
-            ids, scores = (np.concatenate([h[n] for h in hits]) for n in (0, 1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(owner), pa.array(ids), pa.array(scores)], names=["query_id", "vec_id", "score"]
-            )
-
-        return compute
-
-    return start
+def searcher(codes: Codes, k: int):
+    """Searches each block, whose rows come before its queries."""
+
+    def ids_and_vectors(parts: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.concatenate([p.column("id").to_numpy() for p in parts])
+        return ids, np.concatenate([p.column("v").flatten().to_numpy() for p in parts]).reshape(len(ids), -1)
+
+    def answer(index: MultiIndex, part: pa.RecordBatch) -> pa.RecordBatch:
+        ids, x = ids_and_vectors([part])
+        asked = codes.encode(np.column_stack([x, np.zeros(len(x))]))
+        hits = [index.nearest(i, q, c, k) for i, q, c in zip(ids.tolist(), x, asked, strict=True)]
+        found, scores = (np.concatenate([h[n] for h in hits]) for n in (0, 1))
+        owner = np.repeat(ids, [len(h[0]) for h in hits])
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (owner, found, scores)], names=["query_id", "vec_id", "score"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held, index = None, [], None
+        for batch in batches:
+            block, asks = batch.column("block").to_numpy(), batch.column("asks").to_numpy(zero_copy_only=False)
+            edges = np.flatnonzero((np.diff(block) != 0) | (asks[1:] != asks[:-1])) + 1
+            for first, last in zip([0, *edges], [*edges, len(block)], strict=True):
+                if block[first] != current:
+                    current, held, index = block[first], [], None
+                part = batch.slice(first, last - first)
+                if not asks[first]:
+                    held.append(part)
+                    continue
+                if held:
+                    index, held = MultiIndex(*ids_and_vectors(held), codes), []
+                if index:
+                    yield answer(index, part)
+
+    return run

@@ -125,3 +125,15 @@ def test_queries_far_from_all_vectors_get_full_lists(spark):
         assert {r.vec_id for r in found if r.query_id == k and r.rank <= 2} == set(near)
     few = neighbours.nearest_neighbours(df.where("vec_id % 50 = 0"), F.lit(True))
     assert Counter(r.query_id for r in few.collect()) == {k: 11 for k in range(0, 600, 50)}
+
+
+def test_repeated_vectors_count_once_in_any_number_of_blocks(spark):
+    rng = np.random.default_rng(3)
+    rows = [(k, v.tolist(), "x", 7) for k, v in enumerate(rng.normal(size=(300, 16)))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, block string, score int")
+    few = neighbours.IndexSettings(block_rows=11)
+    once, again = (
+        sorted(neighbours.nearest_neighbours(d, F.col("id") % 20 == 0, 5, s).collect())
+        for d, s in ((df, neighbours.IndexSettings()), (df.unionByName(df).unionByName(df.where("vec_id % 20 = 0")), few))
+    )
+    assert [tuple(r)[:3] for r in once] == [tuple(r)[:3] for r in again] and len(once) == 75
