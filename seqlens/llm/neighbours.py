@@ -24,7 +24,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqlens.config import shuffle_partitions
 from seqlens.operators.ranking import pin
 
 BITS_SET = np.bitwise_count(np.arange(256, dtype=np.uint8))
@@ -37,7 +36,7 @@ class IndexSettings:
     sample_rows: int = 10_000  # vectors on which rotations and radius are fitted, first by hashed id
     sample_queries: int = 200
     share_found: float = 0.98  # of the sample's true neighbours within the radius
-    block_rows: int = 100_000  # vectors that a task indexes at a time, at most about
+    block_rows: int = 20_000  # vectors that a task indexes at a time; each block ranks its own k for each query
 
 
 @dataclass
@@ -159,13 +158,13 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, settings: Inde
 
 def search(rows: DataFrame, queries: DataFrame, codes: Codes, k: int, settings: IndexSettings) -> DataFrame:
     """The ``k`` nearest rows within the radius of ``codes`` for each query."""
-    blocks = max(shuffle_partitions(rows.sparkSession), rows.count() // settings.block_rows + 1)
+    blocks = rows.count() // settings.block_rows + 1
     own = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     dealt = rows.select(own.alias("block"), F.lit(False).alias("asks"), "id", "v").unionByName(
         queries.select(every.alias("block"), F.lit(True).alias("asks"), "id", "v")
     )
-    met = dealt.repartition(blocks, "block").sortWithinPartitions("block", "asks")
+    met = dealt.repartitionById(blocks, F.col("block")).sortWithinPartitions("block", "asks")
     found = met.mapInArrow(searcher(codes, k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
