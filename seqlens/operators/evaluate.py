@@ -8,6 +8,7 @@ ordered work goes through :func:`seqlens.operators.ranking.ordered_scan`.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,8 @@ from seqlens.operators.ranking import ordered_scan, pin
 THRESHOLD = 0.5
 N_BINS = 50
 N_GRID = 200
+KERNEL_BIN = 0.25  # width of a density bin in bandwidths
+KERNEL_TERMS = 12
 LOG_FLOOR = -100.0
 
 
@@ -222,8 +225,12 @@ def score_density(scores: DataFrame, group_cols: Sequence[str] = ("run_id",), n_
     """Gaussian kernel density per group and label, scaled by the histogram bin width.
 
     Bandwidth ``h = sd * n^(-1/5)``; the grid spans ``min - 3h`` to ``max + 3h``.
-    Scores are first collapsed to distinct values with counts, and the grid is
-    generated per value inside the map stage and summed before the shuffle.
+    Scores are first collapsed into bins of a quarter bandwidth, each with its
+    moments around the centre, so the work on the grid follows the bins and not
+    the scores.  With ``d`` a score's and ``u`` a grid point's distance from the
+    centre in bandwidths, ``exp(-(u-d)^2/2)`` is ``exp(-u^2/2)`` times the sum of
+    ``u^k * d^k exp(-d^2/2) / k!``; twelve terms leave an error below 1e-14 of a
+    kernel's peak for each score.
     """
     keys = [*group_cols, "label"]
     # Range, moments and distinct values all read one written copy of the scores.
@@ -244,12 +251,19 @@ def score_density(scores: DataFrame, group_cols: Sequence[str] = ("run_id",), n_
         .withColumn("dx", (F.col("pmax") + 3 * F.col("h") - F.col("x0")) / (n_grid - 1))
     )
     stats = broadcast_if_small(stats)
-    distinct = scores.groupBy(*keys, "probability").agg(F.count(F.lit(1)).alias("c"))
-    j = join_keys(distinct, stats.select(*keys, "h", "x0", "dx", "w"), keys)
-    g = j.select(*keys, "probability", "c", "h", "x0", "dx", "w", F.explode(F.sequence(F.lit(0), F.lit(n_grid - 1))).alias("grid_idx"))
+    placed = join_keys(scores, stats.select(*keys, "h", "x0", "dx", "w"), keys)
+    step = F.col("h") * KERNEL_BIN
+    placed = placed.withColumn("_bin", F.round((F.col("probability") - F.col("x0")) / step))
+    d = (F.col("probability") - F.col("x0") - F.col("_bin") * step) / F.col("h")
+    terms = [F.sum(F.pow(d, F.lit(k)) * F.exp(-0.5 * d * d) / math.factorial(k)).alias(f"_m{k}") for k in range(KERNEL_TERMS)]
+    bins = placed.groupBy(*keys, "h", "x0", "dx", "w", "_bin").agg(*terms)
+    g = bins.withColumn("grid_idx", F.explode(F.sequence(F.lit(0), F.lit(n_grid - 1))))
     x = F.col("x0") + F.col("grid_idx") * F.col("dx")
-    z = (x - F.col("probability")) / F.col("h")
-    kernel = F.col("c") * F.exp(F.lit(-0.5) * z * z) / F.lit((2 * 3.141592653589793) ** 0.5) / F.col("h")
+    g = g.withColumn("_u", (x - F.col("x0") - F.col("_bin") * step) / F.col("h"))
+    series = F.lit(0.0)
+    for k in reversed(range(KERNEL_TERMS)):
+        series = series * F.col("_u") + F.col(f"_m{k}")
+    kernel = F.exp(-0.5 * F.col("_u") * F.col("_u")) * series / F.lit(math.sqrt(2 * math.pi)) / F.col("h")
     dens = g.groupBy(*keys, "grid_idx").agg(F.sum(kernel).alias("_s"), F.first("w").alias("w"), F.first(x).alias("x"))
     return dens.select(*keys, F.col("grid_idx").cast("int"), "x", (F.col("w") * F.col("_s")).alias("y"))
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,6 +109,17 @@ def test_density_integrates_to_count_times_width(spark):
         assert area == pytest.approx(200 * width, rel=0.01)
 
 
+def test_density_equals_the_sum_of_all_kernels(spark):
+    rnd = random.Random(5)
+    scores = [0.0, 1.0, 1.0] + [rnd.betavariate(2, 9) for _ in range(3000)]  # a crowd with distant points
+    got = ev.score_density(spark.createDataFrame([("r", f"s{i}", 1, p) for i, p in enumerate(scores)], SCHEMA)).collect()
+    h = statistics.stdev(scores) * len(scores) ** -0.2
+    assert len(got) == 200
+    for r in got:
+        exact = sum(math.exp(-(((r.x - p) / h) ** 2) / 2) for p in scores) / h / math.sqrt(2 * math.pi) / 50
+        assert r.y == pytest.approx(exact, rel=1e-9, abs=1e-12)
+
+
 def test_ordered_scan_matches_brute_force_on_skewed_groups(spark):
     rnd = random.Random(7)
     rows = []
