@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from seqlens.llm.batches import map_rows
-from seqlens.llm.repeats import BLOCK_ROWS, begins_later, running_least, whole_groups
+from seqlens.llm.repeats import begins_later, running_least
 from seqlens.llm.spans import cut_ranges, text_bytes, text_version
 from seqlens.llm.words import mix
 
@@ -67,13 +67,22 @@ def file_chunks(part: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of chunks sorted by digest and place, all that begin after the first of their digest."""
-    for table in whole_groups(batches, BLOCK_ROWS):
+    """Of chunks sorted by digest and place, all that begin after the first of their digest.
+
+    Only that first chunk is carried from batch to batch, however many copies follow.
+    """
+    lead: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        table = pa.Table.from_batches([*lead, batch])
         high, low = table.column("high").to_numpy(), table.column("low")
         known, value = low.is_valid().to_numpy(), low.fill_null(0).to_numpy()
         same = np.append(False, (high[1:] == high[:-1]) & (value[1:] == value[:-1]) & known[1:] & known[:-1])
         again = ~known | begins_later(same, table.column("id").to_numpy(), table.column("first").to_numpy())
         yield from table.select(["id", "version", "first", "last"]).filter(pa.array(again)).combine_chunks().to_batches()
+        first = int(np.flatnonzero(~same)[-1])
+        lead = table.slice(first, 1).to_batches() if known[first] else []
 
 
 def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", keep_characters: bool = True) -> DataFrame:
