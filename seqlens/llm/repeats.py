@@ -14,6 +14,9 @@ only stretches with the same anchor have to be compared.
   begin in the same column, so only the newest suffix of each stretch has to be
   kept.  Neighbours with 100 bytes in common begin equal windows; all but the
   earliest are repeats.
+* Where very many stretches share an anchor, as at the edges of a passage that
+  stands in many different texts, each of their windows is filed under its own
+  content instead, which spreads them over the cluster.
 
 The order passes from stage to stage as sorted shuffle files, which tasks read
 once from front to back.
@@ -25,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +43,7 @@ MAX_PLACES = (1 << 24) - 256  # of a text hashed at a time; places take 24 bits
 SPAN = WINDOW - PIECE + 1
 SLICE = 1 << 18  # bytes of text hashed at a time
 BLOCK_ROWS = 30_000  # stretches sorted at a time, and the rest of their last group
+CROWD = 4_000  # differing stretches with one anchor that are still compared with each other
 
 
 def piece_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,12 +103,24 @@ def begins_later(same: np.ndarray, doc: np.ndarray, first: np.ndarray) -> np.nda
     return (doc != doc[lead]) | (first != first[lead])
 
 
-def file_stretches(part: pa.RecordBatch) -> pa.RecordBatch:
-    """The stretches of some documents: ``key``, ``content``, ``id``, ``version``, ``first``, ``windows``, ``anchor``.
+def first_met(key, content, doc, version, first, windows, anchor) -> pa.RecordBatch:
+    """Stretches as a batch in which only the first of equal bytes keeps its content hash.
 
-    Of stretches with equal bytes only the first here keeps its content hash;
-    later ones are repeats already, and get a key that spreads them.
+    Later ones are repeats already, and get a key that spreads them.
     """
+    order = np.lexsort((first, doc, content, key))
+    same, again = np.zeros((2, len(key)), np.bool_)
+    same[1:] = (key[order[1:]] == key[order[:-1]]) & (content[order[1:]] == content[order[:-1]])
+    again[order] = begins_later(same, doc[order], first[order])
+    key = np.where(again, mix((doc * 1000003 + first).view(np.uint64)).view(np.int64), key)
+    columns = [pa.array(key), pa.array(content, mask=again), pa.array(doc), pa.array(version), pa.array(first)]
+    small = [pa.array(windows.astype(np.int16)), pa.array(anchor.astype(np.int16))]
+    names = ["key", "content", "id", "version", "first", "windows", "anchor"]
+    return pa.RecordBatch.from_arrays([*columns, *small], names=names)
+
+
+def file_stretches(part: pa.RecordBatch) -> pa.RecordBatch:
+    """The stretches of some documents: ``key``, ``content``, ``id``, ``version``, ``first``, ``windows``, ``anchor``."""
     ids, versions = (part.column(c).to_numpy(zero_copy_only=False) for c in (0, 1))
     texts = [text_bytes(t) for t in part.column(2)]
     found, k = [], 0
@@ -119,16 +136,7 @@ def file_stretches(part: pa.RecordBatch) -> pa.RecordBatch:
             doc = np.searchsorted(ends, first + low, side="right")
             starts = ends - [len(t) for t in texts[begin:k]]
             found.append((key, content, ids[begin + doc], versions[begin + doc], first + low - starts[doc], windows, anchor))
-    key, content, doc, version, first, windows, anchor = (np.concatenate(c).astype(np.int64) for c in zip(*found, strict=True))
-    order = np.lexsort((first, doc, content, key))
-    same, again = np.zeros((2, len(key)), np.bool_)
-    same[1:] = (key[order[1:]] == key[order[:-1]]) & (content[order[1:]] == content[order[:-1]])
-    again[order] = begins_later(same, doc[order], first[order])
-    key = np.where(again, mix((doc * 1000003 + first).view(np.uint64)).view(np.int64), key)
-    columns = [pa.array(key), pa.array(content, mask=again), pa.array(doc), pa.array(version), pa.array(first)]
-    small = [pa.array(windows.astype(np.int16)), pa.array(anchor.astype(np.int16))]
-    names = ["key", "content", "id", "version", "first", "windows", "anchor"]
-    return pa.RecordBatch.from_arrays([*columns, *small], names=names)
+    return first_met(*(np.concatenate(c).astype(np.int64) for c in zip(*found, strict=True)))
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
@@ -149,8 +157,18 @@ def whole_groups(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Ta
 
 
 def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of sorted stretches keep repeats (null key) and those that share an anchor with other content."""
-    for table in whole_groups(batches, BLOCK_ROWS):
+    """Of sorted stretches keep repeats (null key) and those that share an anchor with other content.
+
+    A stretch that begins a run of equal ones waits for the next such, which
+    tells whether its anchor has other content; nothing else is held.
+    """
+    names = ["key", "id", "version", "first", "windows", "anchor"]
+    waiting: list[pa.RecordBatch] = []
+    shares = False  # whether the waiting stretch has the anchor of the one before it
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        table = pa.Table.from_batches([*waiting, batch])
         key, content = table.column("key").to_numpy(), table.column("content")
         known = content.is_valid().to_numpy()
         value = content.fill_null(0).to_numpy()
@@ -159,11 +177,16 @@ def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again = ~known | begins_later(same, doc, first)
         twice = same & np.append(False, (doc[1:] == doc[:-1]) & (version[1:] == version[:-1]) & (first[1:] == first[:-1]))
         lead = np.flatnonzero(~again & ~twice)
-        joined = np.append(False, key[lead[1:]] == key[lead[:-1]]) if len(lead) else np.zeros(0, np.bool_)
         mixed = np.zeros(len(key), np.bool_)
-        mixed[lead] = joined | np.append(joined[1:], False)
-        kept = table.select(["key", "id", "version", "first", "windows", "anchor"]).set_column(0, "key", pa.array(key, mask=again))
+        if len(lead):
+            joined = np.append(shares and bool(waiting), key[lead[1:]] == key[lead[:-1]])
+            mixed[lead] = joined | np.append(joined[1:], False)
+            mixed[lead[-1]] = False  # decided with the next batch
+            waiting, shares = table.slice(int(lead[-1]), 1).to_batches(), bool(joined[-1])
+        kept = table.select(names).set_column(0, "key", pa.array(key, mask=again))
         yield from kept.filter(pa.array(again | mixed)).combine_chunks().to_batches()
+    if shares:
+        yield from pa.Table.from_batches(waiting).select(names).to_batches()
 
 
 def equal_windows(group: np.ndarray, place: np.ndarray, texts: list[bytes], anchor: np.ndarray) -> np.ndarray:
@@ -235,24 +258,58 @@ def fetch(part: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names=["key", "id", "version", "first", "anchor", "bytes"])
 
 
-def repeated_windows(texts: DataFrame) -> DataFrame:
-    """Runs of repeated windows (``id``, ``version``, ``first``, ``windows``) in rows of ``id``, ``version`` and ``text``."""
-    filed = map_rows(
-        texts, "key long, content long, id long, version long, first long, windows short, anchor short",
-        lambda: lambda part: iter([file_stretches(part)]),
-    )
-    filed = filed.repartition("key").sortWithinPartitions("key", "content", "id", "first", "version")
-    found = pin(filed.mapInArrow(sift, "key long, id long, version long, first long, windows short, anchor short"))
-    wanted = found.where("key is not null").groupBy("id", "version").agg(
-        F.collect_list(F.struct("key", "first", "windows", "anchor")).alias("wanted")
-    )
+def file_windows(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Every window of the listed stretches as a stretch of its own, filed under its digest."""
+    digests, places = [], []
+
+    def filed() -> pa.RecordBatch:
+        digest = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+        doc, version, first = np.array(places, np.int64).T
+        return first_met(digest[:, 0], digest[:, 1], doc, version, first, np.ones_like(first), np.zeros_like(first))
+
+    ids, versions, found = (part.column(c).to_pylist() for c in (0, 1, 3))
+    for doc, version, text, wanted in zip(ids, versions, part.column(2), found, strict=True):
+        data = text_bytes(text)
+        for w in wanted:
+            for at in range(w["first"], w["first"] + w["windows"]):
+                digests.append(xxhash.xxh3_128_digest(data[at : at + WINDOW]))
+                places.append((doc, version, at))
+            if len(places) >= SLICE:
+                yield filed()
+                digests.clear()
+                places.clear()
+    if places:
+        yield filed()
+
+
+def sifted(filed: DataFrame) -> DataFrame:
+    """Repeats (null key) among filed stretches, and those that share a key with other content."""
+    ordered = filed.repartition("key").sortWithinPartitions("key", "content", "id", "first", "version")
+    return ordered.mapInArrow(sift, "key long, id long, version long, first long, windows short, anchor short")
+
+
+def repeated_windows(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """Runs of repeated windows (``id``, ``version``, ``first``, ``windows``) in rows of ``id``, ``version`` and ``text``.
+
+    ``crowd`` is the number of differing stretches with one anchor above which their windows are filed singly.
+    """
+    stretch = "key long, content long, id long, version long, first long, windows short, anchor short"
+    found = pin(sifted(map_rows(texts, stretch, lambda: lambda part: iter([file_stretches(part)]))))
+    alike = found.where("key is not null")
+    crowded = pin(alike.groupBy("key").count().where(F.col("count") > crowd).select("key"))
+
+    def with_texts(stretches: DataFrame) -> DataFrame:
+        wanted = stretches.groupBy("id", "version").agg(F.collect_list(F.struct("key", "first", "windows", "anchor")).alias("wanted"))
+        return texts.join(wanted, ["id", "version"])
+
     shared = map_rows(
-        texts.join(wanted, ["id", "version"]), "key long, id long, version long, first long, anchor short, bytes binary",
+        with_texts(alike.join(crowded, "key", "left_anti")), "key long, id long, version long, first long, anchor short, bytes binary",
         lambda: lambda part: iter([fetch(part)]),
     )
-    partly = shared.repartition("key").sortWithinPartitions("key")
-    partly = partly.mapInArrow(compare, "id long, version long, first long, windows short")
-    return found.where("key is null").select("id", "version", "first", "windows").unionByName(partly)
+    partly = shared.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "id long, version long, first long, windows short")
+    single = sifted(map_rows(with_texts(alike.join(crowded, "key", "left_semi")), stretch, lambda: file_windows))
+    whole = found.unionByName(single).where("key is null").select("id", "version", "first", "windows")
+    return whole.unionByName(partly)
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", keep_characters: bool = True) -> DataFrame:

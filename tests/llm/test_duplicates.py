@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -58,6 +59,50 @@ def shingles(text):
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
+def test_windows_of_crowded_anchors_are_compared_singly(spark):
+    rng = random.Random(8)
+    shared = "".join(rng.choices("abcd efgh", k=300))
+    rows = []
+    for i in range(60):  # the passage stands in different texts, so stretches at its edges differ
+        before, after = ("".join(rng.choices("abcd efgh", k=120)) for _ in range(2))
+        rows.append((i, before + shared[rng.randint(0, 40) : 300 - rng.randint(0, 40)] + after))
+    seen, again = set(), set()
+    for i, text in rows:
+        for at in range(len(text) - 99):
+            if text[at : at + 100] in seen:
+                again.add((i, at))
+            seen.add(text[at : at + 100])
+    texts = spark.createDataFrame([(i, 0, t) for i, t in rows], "id long, version long, text string").repartition(5)
+    for crowd in (2, 1000):
+        runs = repeats.repeated_windows(texts, crowd).collect()
+        assert {(r.id, r.first + k) for r in runs for k in range(r.windows)} == again
+
+
+@pytest.mark.parametrize("size", [1, 2, 5, 400])
+def test_sorted_runs_may_span_batches(size):
+    rng = random.Random(size)
+    rows = sorted((rng.randint(0, 20), rng.randint(0, 3), rng.randint(0, 9), rng.randint(0, 2)) for _ in range(300))
+    rows += [(100 + k, None, k, 0) for k in range(9)]  # repeats that were met before
+    key, content, doc, first = (pa.array(c, pa.int64()) for c in zip(*rows, strict=True))
+    leads, contents = {}, {}
+    for k, c, d, f in rows:
+        if c is not None:
+            leads.setdefault((k, c), (d, f))
+            contents.setdefault(k, set()).add(c)
+    later = sorted((d, f) for k, c, d, f in rows if c is None or leads[k, c] != (d, f))
+
+    def batches(names, *columns):
+        return iter(pa.Table.from_arrays(columns, names=names).to_batches(max_chunksize=size))
+
+    found = chunks.later_copies(batches(["high", "low", "id", "version", "first", "last"], key, content, doc, doc, first, first))
+    assert sorted((r["id"], r["first"]) for b in found for r in b.to_pylist()) == later
+    names = ["key", "content", "id", "version", "first", "windows", "anchor"]
+    found = [r for b in repeats.sift(batches(names, key, content, doc, doc, first, first, first)) for r in b.to_pylist()]
+    assert sorted((r["id"], r["first"]) for r in found if r["key"] is None) == later
+    mixed = sorted((k, *leads[k, c]) for k, some in contents.items() if len(some) > 1 for c in some)
+    assert sorted((r["key"], r["id"], r["first"]) for r in found if r["key"] is not None) == mixed
+
+
 def brute_components(rows):
     sets = {i: shingles(t) for i, t in rows}
     part = {i: i for i in sets}
