@@ -30,6 +30,12 @@ def test_readings_cells_combine_before_the_shuffle(spark, small_dir):
     assert final < plan.index("Exchange hashpartitioning", final) < partial
 
 
+def test_completeness_keeps_all_weeks_of_a_feature_in_one_row(spark, small_dir):
+    plan = physical(cohort.reading_completeness(spark, small_dir))
+    keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", plan)
+    assert any("feature_idx" in k for k in keys) and not any("week" in k for k in keys)
+
+
 def test_rank_only_ordered_scan_shuffles_rows_once(spark, monkeypatch):
     from pyspark.sql import functions as F
 
