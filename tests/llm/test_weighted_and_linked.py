@@ -109,6 +109,26 @@ def test_links_match_brute_force(spark, block_shingles):
     assert len({c for _, c in expected.values()}) < 0.8 * len(docs)
 
 
+def test_a_long_chain_is_searched_among_neighbours(spark, monkeypatch):
+    """Each text shares a few words with the next, so all are one zone; the texts that are compared grow with its length."""
+    sent = []
+    search = overlap_join.search_groups
+    monkeypatch.setattr(overlap_join, "search_groups", lambda rows, *rest, **kind: sent.append(rows.count()) or search(rows, *rest, **kind))
+
+    def texts_sent(length):
+        sent.clear()
+        texts = [" ".join(f"w{k}" for k in range(30 * i, 30 * i + 60)) for i in range(length)]
+        texts.append(texts[-1] + " more")  # the one link
+        df = spark.createDataFrame(list(enumerate(texts)), DOC)
+        groups = {r.doc_id: r.component_id for r in overlap_join.link_overlapping(df, overlap_join.OverlapSettings(block_shingles=600)).collect()}
+        assert groups == {i: min(i, length - 1) for i in range(length + 1)}
+        return sum(sent)
+
+    short = texts_sent(40)
+    assert short > 41  # the chain needed several blocks
+    assert texts_sent(160) < 5 * short
+
+
 def test_links_of_odd_rows(spark):
     text = " ".join(f"word{k}" for k in range(50))
     rows = [(3, text), (3, text), (2, text + " more"), (2, "another text here"), (9, "another text here"), (None, text)]
