@@ -168,6 +168,27 @@ def test_sharded_fit_averages_states(spark):
     assert all(np.all(np.isfinite(v)) for v in result.model.values())
 
 
+def test_training_steps_keep_single_precision():
+    rng = np.random.default_rng(3)
+    model = fit.single(lstm.init_model(8, 4, rng))
+    x, y = rng.random((6, 8, 8)).astype(np.float32), np.array([0, 1] * 3, np.float32)
+    _, _, grads, _, _ = lstm.train_step(model, x, y)
+    lstm.Adam().update(model, {k: grads[k] for k in lstm.TRAINABLE})
+    assert {model[k].dtype for k in lstm.TRAINABLE} == {np.dtype(np.float32)}
+
+
+def test_more_rows_make_more_shards_and_none_is_left_out(spark):
+    rows = [(f"x{i:03d}", i % 2, [[0.7 if i % 2 else 0.3] * 8 for _ in range(8)]) for i in range(90)]
+    df = spark.createDataFrame(rows, "sample_id string, label int, values array<array<double>>")
+    settings = fit.FitSettings(hidden_size=4, max_epochs=1, batch_size=8, lr=1e-2, shards=2, rows_per_shard=15)
+    assert [fit.n_shards(n, settings) for n in (1, 30, 31, 90)] == [2, 2, 3, 6]
+    placed = fit.by_shard(df.selectExpr("*", "int(substr(sample_id, 2)) % 6 AS shard"), 6)
+    sizes = fit.run_shards(placed, lambda pdf: pdf.groupby("shard", as_index=False).size().assign(shards=pdf["shard"].nunique()), "shard long, size long, shards long")
+    assert sorted(tuple(r) for r in sizes.collect()) == [(k, 15, 1) for k in range(6)]
+    tracked = fit.fit_classifier(spark, df, df, settings).model["batch_norm.num_batches_tracked"]
+    assert 1 <= tracked <= 3  # about two batches a shard instead of six
+
+
 def _tensors(model):
     return {k: (list(np.shape(v)), np.asarray(v, dtype=float).reshape(-1).tolist()) for k, v in model.items()}
 
