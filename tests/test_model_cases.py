@@ -66,6 +66,17 @@ def test_gradients_match_finite_differences():
         assert (up - down) / (2 * eps) == pytest.approx(grads[name][idx], rel=1e-4, abs=1e-8)
 
 
+def test_gradients_with_weights_in_several_blocks():
+    rng = np.random.default_rng(1)
+    model = lstm.init_model(3, 2 * lstm.BLOCK_ROWS // 4, rng)
+    x, y = rng.random((6, 5, 3)), np.array([0, 1, 1, 0, 1.0, 0])
+    _, _, grads, _, _ = lstm.train_step(model, x, y)
+    for name in lstm.TRAINABLE:
+        way = rng.normal(size=model[name].shape) * 1e-6
+        up, down = (lstm.train_step(model | {name: model[name] + sign * way}, x, y)[0] for sign in (1, -1))
+        assert up - down == pytest.approx(2 * (way * grads[name]).sum(), rel=1e-3, abs=1e-12)
+
+
 def test_early_stop_walk():
     losses = [0.7, 0.5, 0.5, 0.6, 0.55, 0.52, 0.51, 0.1]
     best, stop = fit.early_stop_state(losses, 5)
