@@ -116,7 +116,8 @@ def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     :func:`model_roundtrip` can load them, beside the history table.
     """
     out = work_dir(spark, "fit")
-    _fit(spark, sp.samples(spark, data_dir), out)
+    # Written once: dividing and ordering samples reads them several times.
+    _fit(spark, pin(sp.samples(spark, data_dir)), out)
     return spark.read.parquet(f"{out}/history").select(
         "epoch", "train_loss", "train_acc", "val_loss", "val_acc"
     )

@@ -1,6 +1,7 @@
 """Model kernels, scoring, fitting, early stopping and attributions on small inputs."""
 
 import math
+import tracemalloc
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -77,6 +78,17 @@ def test_gradients_with_weights_in_several_blocks():
         assert up - down == pytest.approx(2 * (way * grads[name]).sum(), rel=1e-3, abs=1e-12)
 
 
+def test_update_needs_little_memory_besides_the_new_weights():
+    weights = {"w": np.ones((1000, 200), np.float32)}
+    optimiser = lstm.Adam()
+    optimiser.update(weights, weights)
+    tracemalloc.start()
+    optimiser.update(weights, {"w": np.broadcast_to(np.float32(1), (1000, 200)).copy()})
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2.5 * weights["w"].nbytes  # the gradient and the new weights
+
+
 def test_early_stop_walk():
     losses = [0.7, 0.5, 0.5, 0.6, 0.55, 0.52, 0.51, 0.1]
     best, stop = fit.early_stop_state(losses, 5)
