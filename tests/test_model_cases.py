@@ -89,6 +89,14 @@ def test_update_needs_little_memory_besides_the_new_weights():
     assert peak < 2.5 * weights["w"].nbytes  # the gradient and the new weights
 
 
+def test_recurrence_computes_in_the_precision_of_its_weights():
+    rng = np.random.default_rng(0)
+    model, x = lstm.init_model(3, 5, rng), rng.random((4, 6, 3))
+    light = lstm.with_single_recurrence(model)
+    assert {h.dtype for h in lstm.lstm_states(light, x)} == {np.dtype(np.float32)}
+    assert lstm.predict_proba(light, x) == pytest.approx(lstm.predict_proba(model, x), abs=1e-6)
+
+
 def test_early_stop_walk():
     losses = [0.7, 0.5, 0.5, 0.6, 0.55, 0.52, 0.51, 0.1]
     best, stop = fit.early_stop_state(losses, 5)
