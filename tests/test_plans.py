@@ -3,6 +3,8 @@ Python in built-in operators, no parse copied into later filters, pre-aggregatio
 
 import re
 
+import pytest
+
 from seqlens.plans import cohort, samples
 
 
@@ -54,3 +56,22 @@ def test_rank_only_ordered_scan_shuffles_rows_once(spark, monkeypatch):
     ranked_rows = seen[0]
     assert ranked_rows.count("Exchange") == 1 and "rangepartitioning" in ranked_rows
     assert "Window" not in ranked_rows
+
+
+def test_samples_are_ingested_once_before_they_are_divided_for_fitting(spark, small_dir, monkeypatch):
+    from seqlens.plans import model_choice, models
+
+    class Reached(Exception):
+        pass
+
+    def stop(*args):
+        divided.append(next(a for a in args if hasattr(a, "inputFiles")))
+        raise Reached
+
+    divided = []
+    monkeypatch.setattr(models, "_fit", stop)
+    monkeypatch.setattr(model_choice, "assign_folds", stop)
+    for job in (models.fit_classifier, model_choice.cross_validate_job):
+        with pytest.raises(Reached):
+            job(spark, small_dir)
+    assert len(divided) == 2 and not any("sample_files" in f for df in divided for f in df.inputFiles())
